@@ -15,7 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shift_audit.functions.calendar import previous_month, to_date
 from shift_audit.plans import reports
-from shift_audit.sources.tables import read_directory, read_roster, read_shifts
+from shift_audit.policy import MONTHLY, WEEKLY
+from shift_audit.sources.tables import (
+    AUDIT_RUNS,
+    ROSTER,
+    SHIFT_LOG,
+    read_directory,
+    read_roster,
+    read_shifts,
+    read_table,
+)
 
 DEFAULT_WEEKLY_AS_OF = date(2024, 11, 18)
 DEFAULT_MONTHLY_AS_OF = date(2024, 12, 2)
@@ -112,3 +121,285 @@ def monthly_person_findings(
 
 def monthly_month_of(as_of: date | str) -> date:
     return previous_month(as_of)[0]
+
+
+# ------------------------------------------------------------ backfills
+
+
+def span_weeks() -> list[date]:
+    from shift_audit.functions.calendar import weeks_between
+
+    return weeks_between(SPAN_FIRST_WEEK, SPAN_LAST_WEEK)
+
+
+def weekly_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly lists of every week of the span, computed together."""
+    shifts, roster, directory = _inputs(spark, data_dir)
+    return reports.weekly_report_backfill(shifts, roster, directory, span_weeks())
+
+
+def monthly_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lists of October to December 2024, computed together."""
+    shifts, roster, directory = _inputs(spark, data_dir)
+    return reports.monthly_report_backfill(shifts, roster, directory, list(BACKFILL_MONTHS))
+
+
+def weekly_scope_exclusions(
+    spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_WEEKLY_AS_OF
+) -> DataFrame:
+    """Weekly rows removed by the scope filters, with the first failing rule."""
+    shifts, roster, directory = _inputs(spark, data_dir)
+    return reports.weekly_scope_exclusions(shifts, roster, directory, to_date(as_of))
+
+
+# ------------------------------------------------------------ detector outputs
+
+
+def _findings():
+    from shift_audit.plans import findings
+
+    return findings
+
+
+def resq_findings_weekly(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """Reporting-week shifts whose work type is exactly the watched category."""
+    return _findings().resq_findings(read_shifts(spark, data_dir), to_date(as_of), WEEKLY)
+
+
+def resq_findings_monthly(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONTHLY_AS_OF) -> DataFrame:
+    """Shifts of the previous month's weeks whose work type mentions the watched category."""
+    return _findings().resq_findings(read_shifts(spark, data_dir), to_date(as_of), MONTHLY)
+
+
+def violation_findings_weekly(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """Flagged shifts of the reporting week with their dated message."""
+    return _findings().violation_findings(read_shifts(spark, data_dir), to_date(as_of), WEEKLY)
+
+
+def violation_findings_monthly(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONTHLY_AS_OF) -> DataFrame:
+    """Flagged shifts of the previous month's weeks with their dated message."""
+    return _findings().violation_findings(read_shifts(spark, data_dir), to_date(as_of), MONTHLY)
+
+
+def no_entry_findings_weekly(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """Roster trainees with no shift started in the reporting week."""
+    return _findings().no_entry_findings(
+        read_shifts(spark, data_dir), read_roster(spark, data_dir), to_date(as_of), WEEKLY
+    )
+
+
+def no_entry_findings_monthly(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONTHLY_AS_OF) -> DataFrame:
+    """Roster trainees and weeks of the previous month with no shift started."""
+    return _findings().no_entry_findings(
+        read_shifts(spark, data_dir), read_roster(spark, data_dir), to_date(as_of), MONTHLY
+    )
+
+
+def partial_coverage_weekly(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """People whose reporting-week shifts cover fewer than five dates."""
+    return _findings().partial_coverage_findings(read_shifts(spark, data_dir), to_date(as_of), WEEKLY)
+
+
+def partial_coverage_monthly(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONTHLY_AS_OF) -> DataFrame:
+    """People and weeks of the previous month covering fewer than five dates."""
+    return _findings().partial_coverage_findings(read_shifts(spark, data_dir), to_date(as_of), MONTHLY)
+
+
+def weekly_person_identity(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """Identity the weekly report shows for each person with a finding."""
+    return _findings().person_identity(
+        read_shifts(spark, data_dir), read_roster(spark, data_dir), to_date(as_of), WEEKLY
+    )
+
+
+def monthly_person_identity(spark: SparkSession, data_dir: str, as_of=DEFAULT_MONTHLY_AS_OF) -> DataFrame:
+    """Identity the monthly report shows for each person with a finding."""
+    return _findings().person_identity(
+        read_shifts(spark, data_dir), read_roster(spark, data_dir), to_date(as_of), MONTHLY
+    )
+
+
+def weekly_person_findings(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """Weekly findings, one row per person, before contacts and scope filters."""
+    return _findings().weekly_person_findings(
+        read_shifts(spark, data_dir), read_roster(spark, data_dir), to_date(as_of)
+    )
+
+
+def distinct_shift_starts(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """Distinct shift start times per person in the reporting week."""
+    return _findings().distinct_shift_starts(read_shifts(spark, data_dir), to_date(as_of))
+
+
+def finding_counts(
+    spark: SparkSession,
+    data_dir: str,
+    weekly_as_of=DEFAULT_WEEKLY_AS_OF,
+    monthly_as_of=DEFAULT_MONTHLY_AS_OF,
+) -> DataFrame:
+    """Finding rows per detector under both presets, for monitoring."""
+    return _findings().finding_counts(
+        read_shifts(spark, data_dir),
+        read_roster(spark, data_dir),
+        to_date(weekly_as_of),
+        to_date(monthly_as_of),
+    )
+
+
+# ------------------------------------------------------------ log and roster checks
+
+
+def _analytics():
+    from shift_audit.plans import analytics
+
+    return analytics
+
+
+def clean_shift_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shift log with keyed emails, split names and a boolean flag."""
+    return _analytics().clean_shift_log(read_table(spark, data_dir, SHIFT_LOG))
+
+
+def shift_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that cannot be placed or counted reliably, with each reason."""
+    return _analytics().shift_log_quarantine(read_table(spark, data_dir, SHIFT_LOG))
+
+
+def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last roster line per trainee email."""
+    return _analytics().current_roster(read_table(spark, data_dir, ROSTER))
+
+
+def never_logged_trainees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster trainees with no shift anywhere in the log."""
+    return _analytics().never_logged_trainees(read_table(spark, data_dir, ROSTER), read_shifts(spark, data_dir))
+
+
+def unrostered_loggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who log shifts but are on no roster line."""
+    return _analytics().unrostered_loggers(read_shifts(spark, data_dir), read_table(spark, data_dir, ROSTER))
+
+
+def roster_shift_program_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift programs that differ from the trainee's roster program."""
+    return _analytics().roster_shift_program_mismatch(
+        read_shifts(spark, data_dir), read_table(spark, data_dir, ROSTER)
+    )
+
+
+def email_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails seen in several spellings across the log and roster."""
+    return _analytics().email_variant_groups(
+        read_shifts(spark, data_dir), read_table(spark, data_dir, ROSTER)
+    )
+
+
+def directory_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory programs listed on more than one line."""
+    return _analytics().directory_conflicts(read_directory(spark, data_dir))
+
+
+def program_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory prepared for the monthly contact join."""
+    from shift_audit.operators.contacts import program_contacts as prepare
+
+    return prepare(read_directory(spark, data_dir))
+
+
+def programs_without_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programs in use that the directory gives no contacts for."""
+    return _analytics().programs_without_contacts(
+        read_directory(spark, data_dir), read_table(spark, data_dir, ROSTER), read_shifts(spark, data_dir)
+    )
+
+
+def duplicate_shift_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries submitted more than once with identical content."""
+    return _analytics().duplicate_shift_entries(read_table(spark, data_dir, SHIFT_LOG))
+
+
+def latest_shift_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of each shift after resubmissions and corrections."""
+    return _analytics().latest_shift_versions(read_table(spark, data_dir, SHIFT_LOG))
+
+
+def shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dates each logged shift covers."""
+    from shift_audit.operators.coverage import shift_days as expand
+
+    return expand(read_shifts(spark, data_dir, ("row_id", "start_ts", "end_ts")))
+
+
+def days_worked_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct covered dates per person and week across the whole log."""
+    from shift_audit.operators.coverage import days_worked_per_week as per_week
+
+    return per_week(read_shifts(spark, data_dir, ("email", "start_ts", "end_ts")))
+
+
+def hours_logged_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per person and week from shift times beside the reported hours."""
+    return _analytics().hours_logged_per_week(
+        read_shifts(spark, data_dir, ("email", "start_ts", "end_ts", "hours_worked"))
+    )
+
+
+def late_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-weeks with shifts logged after the week's report was due."""
+    return _analytics().late_entries(read_shifts(spark, data_dir, ("email", "start_ts", "logged_ts")))
+
+
+def violation_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged shifts per program, month and rule text."""
+    return _analytics().violation_rule_counts(read_shifts(spark, data_dir))
+
+
+def resq_usage_by_program_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched-type shifts per program, week and spelling."""
+    return _analytics().resq_usage_by_program_week(read_shifts(spark, data_dir))
+
+
+def approx_trainees_per_program_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct trainees per program and week."""
+    return _analytics().approx_trainees_per_program_week(read_shifts(spark, data_dir))
+
+
+def approx_logging_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile logging delay per program and month."""
+    return _analytics().approx_logging_lag_quantiles(
+        read_shifts(spark, data_dir, ("program", "end_ts", "logged_ts"))
+    )
+
+
+def person_week_compliance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every trainee in every week of the span."""
+    return _analytics().person_week_compliance_matrix(
+        read_shifts(spark, data_dir), read_table(spark, data_dir, ROSTER), span_weeks()
+    )
+
+
+def program_weekly_compliance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster trainees per program and week by status, with the complete share."""
+    a = _analytics()
+    roster = read_table(spark, data_dir, ROSTER)
+    matrix = a.person_week_compliance_matrix(read_shifts(spark, data_dir), roster, span_weeks())
+    return a.program_weekly_compliance_rates(matrix, roster)
+
+
+def repeat_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster trainees who missed three or more weeks, with their longest run."""
+    a = _analytics()
+    matrix = a.person_week_compliance_matrix(
+        read_shifts(spark, data_dir), read_table(spark, data_dir, ROSTER), span_weeks()
+    )
+    return a.repeat_missing_hours(matrix)
+
+
+def month_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks of every requested monthly report."""
+    return _analytics().month_weeks(read_table(spark, data_dir, AUDIT_RUNS))
+
+
+def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting period, labels and history date of every requested run."""
+    return _analytics().report_periods(read_table(spark, data_dir, AUDIT_RUNS))
