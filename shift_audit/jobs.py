@@ -18,6 +18,7 @@ from shift_audit.plans import reports
 from shift_audit.policy import MONTHLY, WEEKLY
 from shift_audit.sources.tables import (
     AUDIT_RUNS,
+    EXPORT_CELLS,
     ROSTER,
     SHIFT_LOG,
     read_directory,
@@ -403,3 +404,55 @@ def month_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting period, labels and history date of every requested run."""
     return _analytics().report_periods(read_table(spark, data_dir, AUDIT_RUNS))
+
+
+# ------------------------------------------------------------ follow-ups
+
+
+def notification_batches(spark: SparkSession, data_dir: str, as_of=DEFAULT_WEEKLY_AS_OF) -> DataFrame:
+    """One mail batch per director or coordinator address of the weekly list."""
+    from shift_audit.plans.followups import notification_batches as batches
+
+    return batches(weekly_compliance_report(spark, data_dir, as_of))
+
+
+def report_changes_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who joined or left the weekly list from one week to the next."""
+    from shift_audit.plans.followups import report_changes_between_runs as changes
+
+    return changes(weekly_report_backfill(spark, data_dir), span_weeks())
+
+
+def weekly_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly list membership beside the weekly lists of the same weeks."""
+    from shift_audit.plans.followups import weekly_monthly_reconciliation as reconcile
+
+    return reconcile(
+        weekly_report_backfill(spark, data_dir),
+        monthly_report_backfill(spark, data_dir),
+        list(BACKFILL_MONTHS),
+    )
+
+
+# ------------------------------------------------------------ export ingestion
+
+
+def ingest_shift_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed shift rows from the cells of accepted shift export workbooks."""
+    from shift_audit.sources.exports import ingest_shift_exports as ingest
+
+    return ingest(read_table(spark, data_dir, EXPORT_CELLS))
+
+
+def ingest_roster_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed roster rows from the cells of accepted roster export workbooks."""
+    from shift_audit.sources.exports import ingest_roster_exports as ingest
+
+    return ingest(read_table(spark, data_dir, EXPORT_CELLS))
+
+
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation report per export file."""
+    from shift_audit.sources.exports import export_file_audit as audit
+
+    return audit(read_table(spark, data_dir, EXPORT_CELLS))
