@@ -456,3 +456,45 @@ def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from shift_audit.sources.exports import export_file_audit as audit
 
     return audit(read_table(spark, data_dir, EXPORT_CELLS))
+
+
+# ------------------------------------------------------------ requested runs
+
+
+def run_requested_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of every executed audit request, computed in one job."""
+    from shift_audit.plans.runs import requested_audits
+
+    shifts, roster, directory = _inputs(spark, data_dir)
+    manifest, _, _ = requested_audits(shifts, roster, directory, read_table(spark, data_dir, AUDIT_RUNS))
+    return manifest
+
+
+def weekly_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekly request's previous report under its history date."""
+    from shift_audit.plans.runs import weekly_report_history as history
+
+    shifts, roster, directory = _inputs(spark, data_dir)
+    return history(shifts, roster, directory, read_table(spark, data_dir, AUDIT_RUNS))
+
+
+# ------------------------------------------------------------ identities
+
+
+def link_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails, provider numbers and institution IDs grouped into identities."""
+    from shift_audit.operators.identity_graph import link_identities as link
+
+    shifts = read_shifts(spark, data_dir, ("email", "npi"))
+    roster = read_table(spark, data_dir, ROSTER).select("email", "npi", "person_id")
+    return link(shifts, roster).drop("_identity_rank")
+
+
+def attribute_keyless_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift entries without an email attributed through linked identities."""
+    from shift_audit.operators.identity_graph import attribute_keyless_shifts as attribute
+    from shift_audit.operators.identity_graph import link_identities as link
+
+    shifts = read_shifts(spark, data_dir, ("row_id", "email", "npi"))
+    roster = read_table(spark, data_dir, ROSTER).select("email", "npi", "person_id")
+    return attribute(shifts, link(shifts, roster))
