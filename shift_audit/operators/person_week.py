@@ -11,7 +11,7 @@ or counted on the first expanded row of a shift only.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,14 +129,19 @@ def person_findings(
     shifts and empty text when flagged shifts carry no message;
     ``missing_weeks`` lists the labels of weeks with no entry or partial
     coverage.
+
+    The plan is two shuffles: shifts are aggregated per (period, email,
+    week), then those rows and the roster rows (one per period) are
+    aggregated together per (period, email). A roster person's no-entry
+    weeks are the period's weeks minus the weeks they logged, so no anti
+    join, second scan of the shift log or identity join is needed.
     """
     summary = person_week_summary(week_shifts, policy, cap_days=policy.min_days)
     partial = F.col("days_worked") < policy.min_days
-    label = week_label_col("week_start", policy.label_style)
+    style = policy.label_style
+    struct_type = summary.schema["first_offence"].dataType
 
-    from_shifts = summary.filter(
-        (F.col("resq_shifts") > 0) | (F.col("flagged_shifts") > 0) | partial
-    ).select(
+    from_shifts = summary.select(
         "period",
         "email",
         "week_start",
@@ -144,7 +149,7 @@ def person_findings(
         (F.col("resq_shifts") > 0).alias("has_resq"),
         (F.col("flagged_shifts") > 0).alias("has_flag"),
         "messages",
-        F.when(partial, label).alias("missing_label"),
+        F.when(partial, week_label_col("week_start", style)).alias("partial_label"),
         *[
             F.coalesce(
                 F.col(f"resq_{c}"),
@@ -154,57 +159,94 @@ def person_findings(
             for c in IDENTITY_COLUMNS
         ],
         "first_offence",
+        F.lit(None).cast("bigint").alias("roster_row_id"),
+        F.lit(None).cast(struct_type).alias("roster_line"),
     )
-    missing = no_entry_weeks(people, summary, week_starts, policy).select(
-        "period",
+    periods = sorted({_period_value(w, policy) for w in week_starts})
+    roster_line = F.struct(
+        F.col("first_name").alias("first_name"),
+        F.col("last_name").alias("last_name"),
+        F.col("program").alias("program"),
+        F.lower("admin_email").alias("admin_email"),
+    )
+    from_roster = people.select(
+        F.explode(F.array(*[F.lit(p) for p in periods])).alias("period"),
         "email",
-        "week_start",
+        F.lit(None).cast("date").alias("week_start"),
         F.lit(False).alias("logged"),
         F.lit(False).alias("has_resq"),
         F.lit(False).alias("has_flag"),
         F.lit(None).cast("array<string>").alias("messages"),
-        label.alias("missing_label"),
+        F.lit(None).cast("string").alias("partial_label"),
         *[F.lit(None).cast("string").alias(f"shift_{c}") for c in IDENTITY_COLUMNS],
-        F.lit(None).cast(summary.schema["first_offence"].dataType).alias("first_offence"),
+        F.lit(None).cast(struct_type).alias("first_offence"),
+        F.col("row_id").alias("roster_row_id"),
+        roster_line.cast(struct_type).alias("roster_line"),
     )
-    weekly = from_shifts.unionByName(missing)
+    rows = from_shifts.unionByName(from_roster)
 
-    messages = F.array_sort(F.array_distinct(F.flatten(F.collect_list("messages"))))
-    first_offence = F.min_by(
-        F.col("first_offence"), F.when(F.col("first_offence").isNotNull(), F.col("week_start"))
-    )
-    per_person = weekly.groupBy("period", "email").agg(
+    roster_rank = F.col("roster_row_id")
+    per_person = rows.groupBy("period", "email").agg(
         F.bool_or("logged").alias("logged"),
-        F.when(F.bool_or("has_resq"), F.lit("Yes")).alias("resq"),
-        F.when(F.bool_or("has_flag"), F.array_join(messages, ", ")).alias("violations"),
-        F.when(
-            F.count("missing_label") > 0,
-            F.array_join(F.array_sort(F.collect_set("missing_label")), ", "),
-        ).alias("missing_weeks"),
+        F.bool_or(~F.col("logged")).alias("on_roster"),
+        F.collect_set("week_start").alias("logged_weeks"),
+        F.bool_or("has_resq").alias("has_resq"),
+        F.bool_or("has_flag").alias("has_flag"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("messages")))).alias("messages"),
+        F.collect_set("partial_label").alias("partial_labels"),
         *[
             _first_non_null(f"shift_{c}", F.lit(True), F.col("week_start")).alias(f"shift_{c}")
             for c in IDENTITY_COLUMNS
         ],
-        first_offence.alias("first_offence"),
+        F.min_by(
+            F.col("first_offence"), F.when(F.col("first_offence").isNotNull(), F.col("week_start"))
+        ).alias("first_offence"),
+        *[
+            F.min_by(
+                F.col(f"roster_line.{c}"),
+                F.when(F.col(f"roster_line.{c}").isNotNull(), roster_rank),
+            ).alias(f"roster_{c}")
+            for c in IDENTITY_COLUMNS
+        ],
+        F.max_by(F.col("roster_line"), roster_rank).alias("roster_last"),
     )
 
-    roster = roster_identity(people, policy)
-    joined = per_person.join(roster, "email", "left")
+    all_weeks = F.array(*[F.lit(w) for w in sorted(set(week_starts))])
+    period_weeks = F.filter(all_weeks, lambda w: period_of(w, policy) == F.col("period"))
+    no_entry = F.when(F.col("on_roster"), F.array_except(period_weeks, F.col("logged_weeks"))).otherwise(
+        F.array().cast("array<date>")
+    )
+    missing = F.array_union(
+        F.col("partial_labels"), F.transform(no_entry, lambda w: week_label_col(w, style))
+    )
+    with_missing = per_person.withColumn("_missing", F.array_sort(missing))
+    listed = with_missing.filter(
+        F.col("has_resq") | F.col("has_flag") | (F.size("_missing") > 0)
+    )
     if policy.identity == "first_non_null":
         # Roster rows speak only for people with no shift in the period,
         # that is, for no-entry findings.
         identity = [
-            F.when(F.col("logged"), F.col(f"shift_{c}")).otherwise(F.col(c)).alias(c)
+            F.when(F.col("logged"), F.col(f"shift_{c}")).otherwise(F.col(f"roster_{c}")).alias(c)
             for c in IDENTITY_COLUMNS
         ]
-    else:
-        chosen = F.coalesce(F.col("roster"), F.col("first_offence"))
+    elif policy.identity == "roster_last":
+        chosen = F.coalesce(F.col("roster_last"), F.col("first_offence"))
         identity = [chosen.getField(c).alias(c) for c in IDENTITY_COLUMNS]
-    return joined.select(
+    else:
+        raise ValueError(f"unknown identity rule {policy.identity!r}")
+    return listed.select(
         "period",
         "email",
         *identity,
-        "resq",
-        "violations",
-        "missing_weeks",
+        F.when(F.col("has_resq"), F.lit("Yes")).alias("resq"),
+        F.when(F.col("has_flag"), F.array_join("messages", ", ")).alias("violations"),
+        F.when(F.size("_missing") > 0, F.array_join("_missing", ", ")).alias("missing_weeks"),
     )
+
+
+def _period_value(week_start: date, policy: Policy) -> date:
+    if policy.label_style == "weekly":
+        return week_start
+    saturday = week_start + timedelta(days=6)
+    return saturday.replace(day=1)
