@@ -498,3 +498,10 @@ def attribute_keyless_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     shifts = read_shifts(spark, data_dir, ("row_id", "email", "npi"))
     roster = read_table(spark, data_dir, ROSTER).select("email", "npi", "person_id")
     return attribute(shifts, link(shifts, roster))
+
+
+def overlapping_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries whose times overlap another entry of the same trainee."""
+    from shift_audit.operators.overlaps import overlapping_shifts as overlaps
+
+    return overlaps(read_shifts(spark, data_dir, ("row_id", "email", "start_ts", "end_ts")))
