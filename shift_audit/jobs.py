@@ -505,3 +505,16 @@ def overlapping_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     from shift_audit.operators.overlaps import overlapping_shifts as overlaps
 
     return overlaps(read_shifts(spark, data_dir, ("row_id", "email", "start_ts", "end_ts")))
+
+
+def duty_hour_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duty-hour limits recomputed from shift times, beside the logged flags."""
+    from shift_audit.plans.duty_hours import duty_hour_rule_evaluation as evaluate
+
+    return evaluate(
+        read_shifts(
+            spark,
+            data_dir,
+            ("row_id", "email", "work_type", "start_ts", "end_ts", "in_violation", "updated_ts"),
+        )
+    )
