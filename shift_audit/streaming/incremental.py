@@ -1,10 +1,11 @@
 """Weekly notification lists kept current while late shift entries arrive.
 
-Every arrival batch is appended to a shift store, then the weekly list of
-each week a new entry starts in is recomputed from the whole store and
-written over that week's folder. Weeks no entry touched are left alone, and
-a week's list is always replaced whole, never merged, so a trainee who
-fixed their hours drops off.
+Every arrival batch is appended to a shift store partitioned by the week of
+each entry's start, then the weekly list of each week a new entry starts in
+is recomputed from that week's part of the store and written over that
+week's folder. A batch reads only the weeks it touched, not the whole store.
+Weeks no entry touched are left alone, and a week's list is always replaced
+whole, never merged, so a trainee who fixed their hours drops off.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql.types import StructType
 
 from shift_audit.functions.calendar import week_start_of
 from shift_audit.plans.reports import WEEKLY_COLUMNS, weekly_report_backfill
-from shift_audit.sources.sinks import write_period
 from shift_audit.streaming.shift_stream import shift_stream
 
 STORE = "shift_store"
 LISTS = "weekly_lists"
+MANIFEST = "refreshed_weeks"
 
 
 def touched_weeks(batch: DataFrame) -> list:
@@ -44,26 +45,47 @@ def run_incremental_weekly_reports(
     checkpoint_dir: str,
     out_dir: str,
 ) -> None:
-    """Process every arrival batch not yet committed and refresh the weeks it touches."""
+    """Process every arrival batch not yet committed and refresh the weeks it touches.
+
+    Lists are versioned by batch: a batch writes the new lists of all the
+    weeks it touched in one write, under ``version=<batch>``, and records
+    those weeks in its manifest. A week whose new list is empty still gets
+    a manifest entry, so readers see the emptied list. A replayed batch
+    rewrites its own version folders.
+    """
     store_dir = posixpath.join(out_dir, STORE)
+    lists_dir = posixpath.join(out_dir, LISTS)
+    manifest_dir = posixpath.join(out_dir, MANIFEST)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch overwrites its own store folder, so nothing doubles.
-        batch.write.mode("overwrite").parquet(posixpath.join(store_dir, f"batch_id={batch_id}"))
         weeks = touched_weeks(batch)
         if not weeks:
             return
-        store = spark.read.parquet(store_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        lists = weekly_report_backfill(store, roster, directory, weeks).persist()
-        for week in weeks:
-            write_period(
-                lists.filter(F.col("week_start") == F.lit(week)).select(*WEEKLY_COLUMNS),
-                out_dir,
-                LISTS,
-                "week_start",
-                week,
-            )
-        lists.unpersist()
+        (
+            batch.filter(F.col("start_ts").isNotNull())
+            .withColumn("store_week", week_start_of("start_ts"))
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("store_week", "batch_id")
+            .parquet(store_dir)
+        )
+        store = (
+            spark.read.parquet(store_dir)
+            .filter(F.col("store_week").isin(weeks) & (F.col("batch_id") <= batch_id))
+            .drop("store_week", "batch_id")
+        )
+        lists = weekly_report_backfill(store, roster, directory, weeks).withColumn(
+            "version", F.lit(batch_id)
+        )
+        (
+            lists.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("week_start", "version")
+            .parquet(lists_dir)
+        )
+        manifest = spark.createDataFrame([(w,) for w in weeks], "week_start date")
+        manifest.write.mode("overwrite").parquet(posixpath.join(manifest_dir, f"version={batch_id}"))
 
     query = (
         shift_stream(spark, landing_dir, schema)
@@ -76,7 +98,10 @@ def run_incremental_weekly_reports(
 
 
 def read_weekly_lists(spark: SparkSession, out_dir: str) -> DataFrame:
-    lists = spark.read.option("basePath", posixpath.join(out_dir, LISTS)).parquet(
-        posixpath.join(out_dir, LISTS, "week_start=*")
+    """Each week's current list: the rows of the latest version that refreshed it."""
+    manifest = spark.read.parquet(posixpath.join(out_dir, MANIFEST))
+    latest = manifest.groupBy("week_start").agg(F.max("version").alias("version"))
+    lists = spark.read.parquet(posixpath.join(out_dir, LISTS)).withColumn(
+        "week_start", F.col("week_start").cast("date")
     )
-    return lists.select(F.col("week_start").cast("date").alias("week_start"), *WEEKLY_COLUMNS)
+    return lists.join(latest, ["week_start", "version"]).select("week_start", *WEEKLY_COLUMNS)
