@@ -173,7 +173,7 @@ def write_requested_audits(
         if detail is None:
             continue
         mine = detail.filter(F.col("run_id") == run.run_id).drop("run_id")
-        write_period(mine, root, f"{run.cadence}_detail", "as_of", key)
+        write_period(mine, root, f"{run.cadence}_detail", "as_of", key, ["email"])
         write_period(
             manifest.filter(F.col("run_id") == run.run_id).select(F.col("summary").alias("full_summary")),
             root,
@@ -182,7 +182,9 @@ def write_requested_audits(
             key,
         )
         if run.cadence == "monthly":
-            write_period(monthly_program_counts(mine, directory), root, "monthly_program_counts", "as_of", key)
+            write_period(
+                monthly_program_counts(mine, directory), root, "monthly_program_counts", "as_of", key, ["program"]
+            )
     return manifest
 
 
@@ -242,6 +244,6 @@ def write_history(
     dates = sorted(r.history_date for r in links.select("history_date").collect())
     for d in dates:
         rows = history.filter(F.col("history_date") == F.lit(d)).drop("history_date")
-        write_period(rows, root, "weekly_history", "history_date", d)
+        write_period(rows, root, "weekly_history", "history_date", d, ["email"])
     history.unpersist()
     return dates

@@ -21,10 +21,21 @@ def period_path(root: str, table: str, key: str, value: date | str) -> str:
     return posixpath.join(root, table, f"{key}={value}")
 
 
-def write_period(df: DataFrame, root: str, table: str, key: str, value: date | str) -> str:
-    """Replace one period's folder of ``table`` with ``df`` (which may be empty)."""
+def write_period(
+    df: DataFrame,
+    root: str,
+    table: str,
+    key: str,
+    value: date | str,
+    order_by: list[str] | None = None,
+) -> str:
+    """Replace one period's folder of ``table`` with ``df`` (which may be empty).
+
+    ``order_by`` sorts the written rows for readers of the files; the sort
+    happens only here, at the end, on a report-sized result.
+    """
     path = period_path(root, table, key, value)
-    df.write.mode("overwrite").parquet(path)
+    (df.orderBy(*order_by) if order_by else df).write.mode("overwrite").parquet(path)
     return path
 
 
