@@ -356,14 +356,20 @@ def resq_usage_by_program_week(shifts: DataFrame) -> DataFrame:
     )
 
 
-def approx_trainees_per_program_week(shifts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct trainees per program and week (HyperLogLog++), exact shift counts."""
+def approx_trainees_per_program_week(shifts: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct trainees per program and week, exact shift counts.
+
+    Uses HLL sketches (Apache DataSketches): exact while a group is small,
+    about 1% relative error at ``lg_config_k=14`` once it is large, a fixed
+    few kilobytes per group, and mergeable, so a dashboard can keep the
+    sketches and union them over longer periods.
+    """
     return (
         _keyed(shifts)
         .filter(F.col("start_ts").isNotNull())
         .groupBy(strip("program").alias("program"), week_start_of("start_ts").alias("week_start"))
         .agg(
-            F.approx_count_distinct("email", rsd).cast("double").alias("trainees_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("email", lg_config_k)).cast("double").alias("trainees_estimate"),
             F.count(F.lit(1)).alias("shifts"),
         )
     )
