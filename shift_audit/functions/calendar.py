@@ -104,10 +104,6 @@ def ntz_literal(value: datetime | date) -> Column:
     return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
 
 
-def date_literal(value: date) -> Column:
-    return F.lit(value)
-
-
 def week_start_of(c: str | Column) -> Column:
     """Sunday of the Sunday-to-Saturday week holding a date or timestamp."""
     c = col_of(c)

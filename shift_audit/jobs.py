@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shift_audit.functions.calendar import previous_month, to_date
+from shift_audit.functions.calendar import to_date
 from shift_audit.plans import reports
 from shift_audit.policy import MONTHLY, WEEKLY
 from shift_audit.sources.tables import (
@@ -120,10 +120,6 @@ def monthly_person_findings(
     return reports.monthly_person_findings(shifts, roster, to_date(month_start), allowed_programs)
 
 
-def monthly_month_of(as_of: date | str) -> date:
-    return previous_month(as_of)[0]
-
-
 # ------------------------------------------------------------ backfills
 
 

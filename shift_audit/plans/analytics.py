@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shift_audit.functions.calendar import (
+    DAY_STAMP_FORMAT,
+    MONTH_STAMP_FORMAT,
     history_date_col,
     month_week_starts_col,
     previous_month_start_col,
@@ -518,7 +520,7 @@ def report_periods(audit_runs: DataFrame) -> DataFrame:
         week_label_col(ws, "weekly").alias("week_label"),
         ms.alias("month_start"),
         F.last_day(ms).alias("month_end"),
-        F.date_format(ms, "MM_yyyy").alias("month_stamp"),
+        F.date_format(ms, MONTH_STAMP_FORMAT).alias("month_stamp"),
         hd.alias("history_date"),
-        F.date_format(hd, "MM_dd_yyyy").alias("history_stamp"),
+        F.date_format(hd, DAY_STAMP_FORMAT).alias("history_stamp"),
     )

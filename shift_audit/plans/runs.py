@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shift_audit.functions.calendar import (
     history_date_col,
-    month_week_starts,
     month_week_starts_col,
     previous_month,
     previous_month_start_col,
@@ -95,14 +94,6 @@ def monthly_run_details(
     )
 
 
-def period_bounds(as_of: date, cadence: str) -> tuple[date, date]:
-    if cadence == "weekly":
-        start = previous_week(as_of)
-        return start, date.fromordinal(start.toordinal() + 6)
-    weeks = month_week_starts(previous_month(as_of)[0])
-    return weeks[0], date.fromordinal(weeks[-1].toordinal() + 6)
-
-
 def run_manifest(runs: DataFrame, details: list[DataFrame]) -> DataFrame:
     """One row per executed request: its period, detail row count and summary text."""
     weekly_start = previous_week_col("as_of")

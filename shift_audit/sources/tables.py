@@ -64,11 +64,3 @@ def read_roster(spark: SparkSession, data_dir: str, columns=ROSTER_REPORT_COLUMN
 
 def read_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PROGRAM_DIRECTORY)
-
-
-def read_export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, EXPORT_CELLS)
-
-
-def read_audit_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, AUDIT_RUNS)
