@@ -40,7 +40,7 @@ _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 
 
 def column_index(letters: str) -> int:
-    """0-based column of a reference's letters: A is 0, Z 25, AA 26."""
+    """0-based column of a cell address's letters: A is 0, Z 25, AA 26."""
     n = 0
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)
