@@ -4,8 +4,8 @@
     python -m shift_audit --list
 
 Without ``--out`` the first rows are printed. ``--param name=value`` passes
-any other keyword parameter of the job (repeatable; comma-separated values
-become lists).
+any other keyword parameter of the job (repeatable; values of list
+parameters are split at commas).
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ def available_jobs() -> dict:
     }
 
 
-def _value(text: str):
-    return [v for v in text.split(",") if v] if "," in text else text
+def _value(fn, name: str, text: str):
+    """Text as given, or split at commas for a parameter annotated as a list."""
+    param = inspect.signature(fn).parameters.get(name)
+    annotation = str(param.annotation) if param is not None else ""
+    return [v for v in text.split(",") if v] if "list" in annotation else text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -51,12 +54,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir")
+    job = found[args.job]
     params = dict(p.split("=", 1) for p in args.param)
-    params = {k: _value(v) for k, v in params.items()}
+    params = {k: _value(job, k, v) for k, v in params.items()}
     if args.as_of:
         params["as_of"] = args.as_of
     spark = build_session(master=args.master)
-    result = found[args.job](spark, args.data_dir, **params)
+    result = job(spark, args.data_dir, **params)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
