@@ -514,3 +514,12 @@ def duty_hour_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
             ("row_id", "email", "work_type", "start_ts", "end_ts", "in_violation", "updated_ts"),
         )
     )
+
+
+def short_rest_between_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts starting less than eight hours after the trainee's previous shift ended."""
+    from shift_audit.plans.duty_hours import short_rest_between_shifts as short_rest
+
+    return short_rest(
+        read_shifts(spark, data_dir, ("row_id", "email", "work_type", "start_ts", "end_ts", "in_violation", "updated_ts"))
+    )

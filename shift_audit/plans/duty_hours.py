@@ -113,3 +113,52 @@ def duty_hour_rule_evaluation(shifts: DataFrame, weeks: list[date] | None = None
         breaches.alias("breaches"),
         "flagged_shifts",
     )
+
+
+# Minimum time off between the end of one shift and the start of the next.
+MIN_REST_HOURS = 8.0
+
+
+def short_rest_between_shifts(
+    shifts: DataFrame, min_rest_hours: float = MIN_REST_HOURS, block_hours: int = 24
+) -> DataFrame:
+    """Shifts that start less than ``min_rest_hours`` after the trainee's previous shift ended.
+
+    The previous end is the latest end among the trainee's shifts that
+    started earlier (current versions only; ties in start broken by
+    row_id). Shifts starting before that end overlap instead, and are left
+    to the overlap check. The running maximum is computed per (email, time
+    block) with a carry-in from earlier blocks, so one trainee's log is
+    spread over many small window partitions rather than one.
+    """
+    width = block_hours * MICROS_PER_HOUR
+    current = current_shifts(shifts).select(
+        "row_id",
+        "email",
+        "start_ts",
+        "end_ts",
+        F.unix_micros(F.col("start_ts").cast("timestamp")).alias("s"),
+        F.unix_micros(F.col("end_ts").cast("timestamp")).alias("e"),
+    ).withColumn("block", F.floor(F.col("s") / F.lit(width)))
+    # Latest end of every earlier block, per email: one row per (email, block).
+    per_block = current.groupBy("email", "block").agg(F.max("e").alias("block_end"))
+    earlier = Window.partitionBy("email").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select("email", "block", F.max("block_end").over(earlier).alias("carry_end"))
+    before = (
+        Window.partitionBy("email", "block")
+        .orderBy("s", "row_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    with_prev = current.join(carry, ["email", "block"]).withColumn(
+        "_prev_e", F.greatest(F.max("e").over(before), F.col("carry_end"))
+    )
+    rest = (F.col("s") - F.col("_prev_e")) / F.lit(MICROS_PER_HOUR)
+    return with_prev.filter(
+        F.col("_prev_e").isNotNull() & (F.col("_prev_e") <= F.col("s")) & (rest < min_rest_hours)
+    ).select(
+        "row_id",
+        "email",
+        "start_ts",
+        F.timestamp_micros("_prev_e").cast("timestamp_ntz").alias("previous_end"),
+        F.round(rest, 2).alias("rest_hours"),
+    )

@@ -48,3 +48,36 @@ def test_breaches_follow_the_limits(spark):
     assert "Call" in last_call.breaches and last_call.calls_4w == 10
     calm = by["calm@x.test"]
     assert len(calm) == 1 and calm[0].shifts == 1 and calm[0].hours == 8.0 and calm[0].breaches == []
+
+
+def _brute_short_rest(rows, min_rest=8.0):
+    latest = {}
+    for r in rows:
+        key = (r[1].strip().lower(), r[3])
+        if r[3] is None or r[4] is None or r[4] <= r[3] or r[1] is None:
+            continue
+        if key not in latest or (r[6], r[0]) > (latest[key][6], latest[key][0]):
+            latest[key] = r
+    cur = sorted(latest.values(), key=lambda r: (r[1].strip().lower(), r[3], r[0]))
+    out = {}
+    for i, r in enumerate(cur):
+        prev = [p[4] for p in cur[:i] if p[1].strip().lower() == r[1].strip().lower()]
+        if prev and max(prev) <= r[3] and (r[3] - max(prev)).total_seconds() / 3600 < min_rest:
+            out[r[0]] = round((r[3] - max(prev)).total_seconds() / 3600, 2)
+    return out
+
+
+def test_short_rest_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows, base = [], datetime(2024, 10, 6)
+    for i in range(200):
+        start = base + timedelta(minutes=rnd.randrange(0, 60 * 24 * 20, 30))
+        end = start + timedelta(hours=rnd.choice([4, 8, 10, 12, 24, 30]))
+        rows.append((i, rnd.choice(["a@x.test", " A@x.test", "b@x.test"]), "Clinical", start, end, "No", start))
+    from shift_audit.plans.duty_hours import short_rest_between_shifts
+
+    got = {r.row_id: r.rest_hours for r in short_rest_between_shifts(spark.createDataFrame(rows, SCHEMA), block_hours=6).collect()}
+    assert got == _brute_short_rest(rows)
+    assert got
