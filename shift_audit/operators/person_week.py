@@ -92,30 +92,6 @@ def no_entry_weeks(
     )
 
 
-def roster_identity(people: DataFrame, policy: Policy) -> DataFrame:
-    """Identity each roster email contributes, per the policy's rule.
-
-    ``first_non_null`` takes each column's first non-null value in row
-    order; ``roster_last`` takes the whole last row, nulls included.
-    """
-    cols = {
-        "first_name": F.col("first_name"),
-        "last_name": F.col("last_name"),
-        "program": F.col("program"),
-        "admin_email": F.lower("admin_email"),
-    }
-    prepared = people.select("email", "row_id", *[v.alias(k) for k, v in cols.items()])
-    if policy.identity == "first_non_null":
-        return prepared.groupBy("email").agg(
-            *[_first_non_null(c, F.lit(True), F.col("row_id")).alias(c) for c in IDENTITY_COLUMNS]
-        )
-    if policy.identity == "roster_last":
-        return prepared.groupBy("email").agg(
-            F.max_by(F.struct(*[F.col(c) for c in IDENTITY_COLUMNS]), F.col("row_id")).alias("roster")
-        )
-    raise ValueError(f"unknown identity rule {policy.identity!r}")
-
-
 def person_findings(
     people: DataFrame,
     week_shifts: DataFrame,

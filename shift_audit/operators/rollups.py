@@ -34,8 +34,3 @@ def report_summary(report: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
     lines = F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["_line"])
     return counts.groupBy(*keys).agg(F.array_join(lines, "\n").alias("full_summary"))
-
-
-def sorted_distinct_text(col: str) -> "F.Column":
-    """Distinct non-null values sorted as text and joined with ``, ``."""
-    return F.array_join(F.array_sort(F.collect_set(col)), ", ")

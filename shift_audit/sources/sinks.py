@@ -46,13 +46,6 @@ def read_period_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     )
 
 
-def write_report_bundle(
-    outputs: dict[str, DataFrame], root: str, key: str, value: date | str
-) -> dict[str, str]:
-    """Write each named output of one report run under its period, replacing a rerun."""
-    return {name: write_period(df, root, name, key, value) for name, df in outputs.items()}
-
-
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
