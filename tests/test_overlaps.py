@@ -55,7 +55,7 @@ def test_overlaps_match_brute_force(spark):
         df = spark.createDataFrame(rows, SCHEMA)
         got = {
             r.row_id: (r.email, r.overlaps, r.overlap_seconds)
-            for r in overlapping_shifts(df, block_hours=block_hours, buckets=3).collect()
+            for r in overlapping_shifts(df, block_hours=block_hours, partitions=3).collect()
         }
         assert got == _brute(rows)
 
@@ -64,3 +64,32 @@ def test_touching_shifts_do_not_overlap(spark):
     base = datetime(2024, 11, 4, 8)
     rows = [(1, "t@x.test", base, base + timedelta(hours=4)), (2, "t@x.test", base + timedelta(hours=4), base + timedelta(hours=8))]
     assert overlapping_shifts(spark.createDataFrame(rows, SCHEMA)).count() == 0
+
+
+def test_many_copies_of_one_shift(spark):
+    """A shift submitted many times overlaps each of its copies over its whole length."""
+    base = datetime(2024, 11, 4, 8)
+    rows = [(i, "hot@x.test", base, base + timedelta(hours=10)) for i in range(300)]
+    rows += [(300, "hot@x.test", base + timedelta(hours=9), base + timedelta(hours=12))]
+    rows += [(301, "hot@x.test", base + timedelta(hours=10), base + timedelta(hours=11))]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.row_id: (r.email, r.overlaps, r.overlap_seconds) for r in overlapping_shifts(df).collect()}
+    assert got == _brute(rows)
+
+
+def test_blocks_split_across_arrow_batches(spark):
+    """Blocks that straddle Arrow batch boundaries are still handled whole."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        for seed in (4, 5):
+            rows = _random_rows(seed)
+            df = spark.createDataFrame(rows, SCHEMA)
+            got = {
+                r.row_id: (r.email, r.overlaps, r.overlap_seconds)
+                for r in overlapping_shifts(df, partitions=2).collect()
+            }
+            assert got == _brute(rows)
+    finally:
+        spark.conf.set(key, before)
