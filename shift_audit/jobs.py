@@ -315,6 +315,11 @@ def duplicate_shift_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analytics().duplicate_shift_entries(read_table(spark, data_dir, SHIFT_LOG))
 
 
+def duplicate_shift_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry of a duplicate group with the group's first row_id and size."""
+    return _analytics().duplicate_shift_members(read_table(spark, data_dir, SHIFT_LOG))
+
+
 def latest_shift_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of each shift after resubmissions and corrections."""
     return _analytics().latest_shift_versions(read_table(spark, data_dir, SHIFT_LOG))

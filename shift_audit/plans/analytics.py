@@ -246,7 +246,11 @@ def content_digest(df: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> Col
 
 
 def duplicate_shift_entries(shifts: DataFrame) -> DataFrame:
-    """Groups of entries equal in every column but row_id."""
+    """Groups of entries equal in every column but row_id, with all their row_ids.
+
+    ``row_ids`` holds a whole group in one row, so a group's size bounds the
+    row; ``duplicate_shift_members`` gives the same groups one row per entry.
+    """
     return (
         shifts.select("row_id", content_digest(shifts).alias("_digest"))
         .groupBy("_digest")
@@ -260,6 +264,24 @@ def duplicate_shift_entries(shifts: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_shift_members(shifts: DataFrame) -> DataFrame:
+    """One row per entry of a duplicate group: (first_row_id, row_id, copies).
+
+    The same groups as ``duplicate_shift_entries`` without gathering a
+    group's row_ids into one array, so a group of any size stays spread over
+    many rows and tasks. Group sizes and first ids are pre-aggregated per
+    digest map-side; joining them back to the entries splits a hot digest
+    across tasks under adaptive skew handling.
+    """
+    digests = shifts.select("row_id", content_digest(shifts).alias("_digest"))
+    groups = (
+        digests.groupBy("_digest")
+        .agg(F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") >= 2)
+    )
+    return digests.join(groups, "_digest").select("first_row_id", "row_id", "copies")
+
+
 def latest_shift_versions(shifts: DataFrame) -> DataFrame:
     """Current version of each (email, start_ts) shift: latest update, then larger row_id."""
     keyed = _keyed(shifts).filter(F.col("start_ts").isNotNull())

@@ -71,3 +71,17 @@ def test_backfill_equals_single_weeks(spark, data_root):
     for w in weeks:
         single = reports.weekly_compliance_report(shifts, roster, directory, w + timedelta(days=7))
         assert _rows(backfill.filter(F.col("week_start") == F.lit(w)).drop("week_start")) == _rows(single)
+
+
+def test_duplicate_members_match_duplicate_groups(spark, data_root):
+    """Exploding each group's row_ids gives exactly the per-entry membership rows."""
+    from shift_audit.plans.analytics import duplicate_shift_entries, duplicate_shift_members
+    from shift_audit.sources.tables import read_table
+
+    shifts = read_table(spark, os.path.join(data_root, "odd"), "shift_log")
+    grouped = duplicate_shift_entries(shifts).select(
+        "first_row_id", F.explode("row_ids").alias("row_id"), "copies"
+    )
+    members = duplicate_shift_members(shifts)
+    assert members.count() > 0
+    assert grouped.exceptAll(members).count() == 0 and members.exceptAll(grouped).count() == 0
