@@ -9,13 +9,19 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: naive timestamps compared in UTC, adaptive
 # execution for runtime join and partition choices, skew splitting for the
-# interface test account that holds a large share of the shift log.
+# interface test account that holds a large share of the shift log, and
+# RocksDB for streaming state (the weekly coverage stream keeps one entry per
+# person and week without a watermark, which outgrows executor heaps).
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
