@@ -58,13 +58,23 @@ def run_incremental_weekly_reports(
     manifest_dir = posixpath.join(out_dir, MANIFEST)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            refresh_weeks(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def refresh_weeks(batch: DataFrame, batch_id: int) -> None:
         weeks = touched_weeks(batch)
         if not weeks:
             return
+        # Rebalancing on the week gives each week a few files per batch, and
+        # adaptive execution still splits a week that holds most of a batch.
         (
             batch.filter(F.col("start_ts").isNotNull())
             .withColumn("store_week", week_start_of("start_ts"))
             .withColumn("batch_id", F.lit(batch_id))
+            .hint("rebalance", "store_week")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("store_week", "batch_id")
@@ -75,8 +85,10 @@ def run_incremental_weekly_reports(
             .filter(F.col("store_week").isin(weeks) & (F.col("batch_id") <= batch_id))
             .drop("store_week", "batch_id")
         )
-        lists = weekly_report_backfill(store, roster, directory, weeks).withColumn(
-            "version", F.lit(batch_id)
+        lists = (
+            weekly_report_backfill(store, roster, directory, weeks)
+            .withColumn("version", F.lit(batch_id))
+            .hint("rebalance", "week_start")
         )
         (
             lists.write.mode("overwrite")
