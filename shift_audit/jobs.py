@@ -521,6 +521,19 @@ def duty_hour_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duty_hour_breach_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per program and month, logged violation flags against breaches recomputed from times."""
+    from shift_audit.plans.duty_hours import duty_hour_breach_reconciliation as reconcile
+
+    return reconcile(
+        read_shifts(
+            spark,
+            data_dir,
+            ("row_id", "email", "program", "work_type", "start_ts", "end_ts", "in_violation", "updated_ts"),
+        )
+    )
+
+
 def short_rest_between_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts starting less than eight hours after the trainee's previous shift ended."""
     from shift_audit.plans.duty_hours import short_rest_between_shifts as short_rest

@@ -13,8 +13,8 @@ so an office can see breaches the flag missed and flags without a breach:
 
 Resubmitted entries are first reduced to their current version, so a shift
 entered twice is not counted twice. Every step aggregates per (email, week)
-before any window, and the four-week windows run over at most one row per
-person and week.
+before any window, in one aggregation that also counts duty dates, and the
+four-week windows run over at most one row per person and week.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shift_audit.functions.calendar import week_start_of
-from shift_audit.functions.text import contains_ignore_case, email_key, is_flagged
+from shift_audit.functions.text import contains_ignore_case, email_key, is_flagged, strip
 from shift_audit.operators.coverage import covered_dates
 
 # Duty-hour limits: weekly hours averaged over four weeks, free days per
@@ -40,23 +40,34 @@ CALL_MIN_HOURS = 24.0
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def current_shifts(shifts: DataFrame) -> DataFrame:
-    """Timed shifts, one per (email, start): the latest update, then the larger row_id."""
+def current_shifts(shifts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Timed shifts, one per (email, start): the latest update, then the larger row_id.
+
+    ``carry`` names further columns to keep from the chosen version.
+    """
     keyed = shifts.withColumn("email", email_key("email")).filter(
         F.col("email").isNotNull()
         & F.col("start_ts").isNotNull()
         & F.col("end_ts").isNotNull()
         & (F.col("end_ts") > F.col("start_ts"))
     )
-    version = F.struct("row_id", "end_ts", "work_type", "in_violation")
+    base = ("row_id", "end_ts", "work_type", "in_violation")
+    kept = base + tuple(c for c in carry if c not in base)
+    version = F.struct(*kept)
     return keyed.groupBy("email", "start_ts").agg(
         F.max_by(version, F.struct("updated_ts", "row_id")).alias("_v")
-    ).select("email", "start_ts", "_v.row_id", "_v.end_ts", "_v.work_type", "_v.in_violation")
+    ).select("email", "start_ts", *[F.col(f"_v.{c}").alias(c) for c in kept])
+
 
+def duty_hour_rule_evaluation(
+    shifts: DataFrame, weeks: list[date] | None = None, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Per (email, week with a shift): hours, four-week figures and recomputed breaches.
 
-def duty_hour_rule_evaluation(shifts: DataFrame, weeks: list[date] | None = None) -> DataFrame:
-    """Per (email, week with a shift): hours, four-week figures and recomputed breaches."""
-    current = current_shifts(shifts)
+    ``carry`` names shift columns to report per week, taken from the week's
+    first current shift (earliest start, then smallest row_id).
+    """
+    current = current_shifts(shifts, carry)
     hours = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(MICROS_PER_HOUR)
     per_shift = current.select(
         "email",
@@ -65,25 +76,37 @@ def duty_hour_rule_evaluation(shifts: DataFrame, weeks: list[date] | None = None
         (contains_ignore_case("work_type", CALL_TEXT) | (hours >= CALL_MIN_HOURS)).alias("is_call"),
         is_flagged("in_violation").alias("flagged"),
         covered_dates("start_ts", "end_ts").alias("dates"),
+        F.struct("start_ts", "row_id").alias("_order"),
+        *carry,
     )
     if weeks:
         per_shift = per_shift.filter(F.col("week_start").isin(list(weeks)))
-    weekly = per_shift.groupBy("email", "week_start").agg(
-        F.sum("hours").alias("hours"),
-        F.count_if("is_call").alias("calls"),
-        F.max("hours").alias("longest_shift_hours"),
-        F.count_if("flagged").alias("flagged_shifts"),
-        F.count(F.lit(1)).alias("shifts"),
+    # Each shift gives one row for its own week and one per duty date, the
+    # date credited to the week that holds it, so a single aggregation per
+    # (email, week) yields both the shift figures and the distinct duty days.
+    marks = F.concat(
+        F.array(F.struct(F.col("week_start").alias("week"), F.lit(None).cast("date").alias("day"))),
+        F.transform(
+            F.coalesce(F.col("dates"), F.array().cast("array<date>")),
+            lambda d: F.struct(week_start_of(d).alias("week"), d.alias("day")),
+        ),
     )
-    # Duty dates are credited to the week that holds the date itself.
-    duty_days = (
-        per_shift.select("email", F.explode("dates").alias("day"))
-        .distinct()
-        .groupBy("email", week_start_of("day").alias("week_start"))
-        .agg(F.count(F.lit(1)).alias("duty_days"))
+    entries = per_shift.select(
+        "email", "hours", "is_call", "flagged", "_order", *carry, F.explode(marks).alias("_m")
     )
-    combined = weekly.join(duty_days, ["email", "week_start"], "full_outer").fillna(
-        {"hours": 0.0, "calls": 0, "shifts": 0, "flagged_shifts": 0, "duty_days": 0}
+    own = F.col("_m.day").isNull()
+    combined = (
+        entries.groupBy("email", F.col("_m.week").alias("week_start"))
+        .agg(
+            F.sum(F.when(own, F.col("hours"))).alias("hours"),
+            F.count_if(own & F.col("is_call")).alias("calls"),
+            F.max(F.when(own, F.col("hours"))).alias("longest_shift_hours"),
+            F.count_if(own & F.col("flagged")).alias("flagged_shifts"),
+            F.count_if(own).alias("shifts"),
+            F.size(F.collect_set("_m.day")).alias("duty_days"),
+            *[F.min_by(c, F.when(own, F.col("_order"))).alias(c) for c in carry],
+        )
+        .fillna({"hours": 0.0})
     )
     week_index = (F.datediff("week_start", F.lit(date(1970, 1, 4))) / 7).cast("long")
     last_4 = Window.partitionBy("email").orderBy(week_index).rangeBetween(-3, 0)
@@ -112,6 +135,35 @@ def duty_hour_rule_evaluation(shifts: DataFrame, weeks: list[date] | None = None
         F.round("longest_shift_hours", 2).alias("longest_shift_hours"),
         breaches.alias("breaches"),
         "flagged_shifts",
+        *carry,
+    )
+
+
+def duty_hour_breach_reconciliation(shifts: DataFrame) -> DataFrame:
+    """Per (program, month): person-weeks where the logged flag and the recomputed breaches differ.
+
+    Each person-week with a shift counts once, under the program of its
+    first shift and the month holding its Sunday. A week is flagged when
+    the logging system flagged any of its current shifts, and breached when
+    any limit above fails for it. ``agreement`` is the share of person-weeks
+    where both say the same.
+    """
+    weeks = duty_hour_rule_evaluation(shifts, carry=("program",))
+    flagged = F.col("flagged_shifts") > 0
+    breached = F.size("breaches") > 0
+    per_month = weeks.groupBy(
+        strip("program").alias("program"), F.trunc("week_start", "month").alias("month_start")
+    ).agg(
+        F.count(F.lit(1)).alias("person_weeks"),
+        F.count_if(flagged).alias("flagged_weeks"),
+        F.count_if(breached).alias("breach_weeks"),
+        F.count_if(flagged & breached).alias("flagged_and_breached"),
+        F.count_if(flagged & ~breached).alias("flag_without_breach"),
+        F.count_if(breached & ~flagged).alias("breach_without_flag"),
+    )
+    disagree = F.col("flag_without_breach") + F.col("breach_without_flag")
+    return per_month.withColumn(
+        "agreement", F.round((F.col("person_weeks") - disagree) / F.col("person_weeks"), 4)
     )
 
 

@@ -81,3 +81,59 @@ def test_short_rest_matches_brute_force(spark):
     got = {r.row_id: r.rest_hours for r in short_rest_between_shifts(spark.createDataFrame(rows, SCHEMA), block_hours=6).collect()}
     assert got == _brute_short_rest(rows)
     assert got
+
+
+RECONCILE_SCHEMA = (
+    "row_id bigint, email string, program string, work_type string, start_ts timestamp_ntz, "
+    "end_ts timestamp_ntz, in_violation string, updated_ts timestamp_ntz"
+)
+
+
+def test_reconciliation_counts_each_person_week_once(spark):
+    from shift_audit.plans.duty_hours import duty_hour_breach_reconciliation
+
+    rows, rid = [], 0
+
+    def add(email, program, start, hours, flag="No", updated=None):
+        nonlocal rid
+        rid += 1
+        rows.append((rid, email, program, "Clinical", start, start + timedelta(hours=hours), flag, updated or start))
+
+    # Made-up trainees. A 30-hour shift the system flagged: flag and breach agree.
+    add("long@x.test", " Surgery ", SUNDAY + timedelta(days=1, hours=7), 30, flag="Yes")
+    # A 30-hour shift nobody flagged: a breach without a flag.
+    add("missed@x.test", "Surgery", SUNDAY + timedelta(days=2, hours=7), 30)
+    # A flagged 8-hour shift: a flag without a breach. Its later resubmission
+    # clears the flag, so only the current version counts.
+    add("fixed@x.test", "Surgery", SUNDAY + timedelta(days=3, hours=8), 8, flag="Yes")
+    add("fixed@x.test", "Surgery", SUNDAY + timedelta(days=3, hours=8), 8, updated=SUNDAY + timedelta(days=9))
+    add("wrong@x.test", "Surgery", SUNDAY + timedelta(days=3, hours=8), 8, flag="Yes")
+    # Two quiet weeks in another program, the second in November; the week's
+    # program is that of its first shift.
+    add("calm@x.test", "Medicine", SUNDAY + timedelta(days=1, hours=8), 8)
+    add("calm@x.test", "Surgery", SUNDAY + timedelta(days=2, hours=8), 8)
+    add("calm@x.test", None, SUNDAY + timedelta(days=28, hours=8), 8, flag="Yes")
+    df = spark.createDataFrame(rows, RECONCILE_SCHEMA)
+
+    got = {
+        (r.program, str(r.month_start)): r.asDict()
+        for r in duty_hour_breach_reconciliation(df).collect()
+    }
+    assert set(got) == {("Surgery", "2024-10-01"), ("Medicine", "2024-10-01"), (None, "2024-11-01")}
+    surgery = got[("Surgery", "2024-10-01")]
+    assert (surgery["person_weeks"], surgery["flagged_weeks"], surgery["breach_weeks"]) == (4, 2, 2)
+    assert surgery["flagged_and_breached"] == 1
+    assert surgery["flag_without_breach"] == 1 and surgery["breach_without_flag"] == 1
+    assert surgery["agreement"] == 0.5
+    medicine = got[("Medicine", "2024-10-01")]
+    assert medicine["person_weeks"] == 1 and medicine["agreement"] == 1.0
+    november = got[(None, "2024-11-01")]
+    assert november["flag_without_breach"] == 1 and november["agreement"] == 0.0
+
+
+def test_carried_columns_leave_the_evaluation_unchanged(spark):
+    df = spark.createDataFrame(_rows(), SCHEMA)
+    plain = duty_hour_rule_evaluation(df)
+    carried = duty_hour_rule_evaluation(df, carry=("work_type",))
+    assert carried.columns == plain.columns + ["work_type"]
+    assert sorted(carried.drop("work_type").collect()) == sorted(plain.collect())
