@@ -4,13 +4,9 @@ Every shift row links its email and provider number (npi); every roster row
 links its email, npi and institution ID. Identities are the connected
 groups of these values, however long the chain of links.
 
-The groups are found by iterated min-label propagation with pointer
-jumping: each node starts with its own key, then repeatedly takes the
-smallest label among itself, its neighbours and its label's label, until
-no label changes. The number of rounds grows with the logarithm of the
-longest chain, each round is two joins and a grouped minimum, and lineage
-is cut with ``checkpoint()`` in the shared checkpoint folder so a lost
-executor recomputes one round, not the whole history.
+The groups are the connected components of these links
+(``operators/components.py``), found in a number of rounds that grows with the
+logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -19,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shift_audit.functions.text import email_key, strip
-from shift_audit.session import checkpoint_root
+from shift_audit.operators.components import connected_components
+from shift_audit.session import saved
 
 # Node kinds in the order an identity is named by: the smallest email of
 # the group, else the smallest npi, else the smallest institution ID.
@@ -60,36 +57,16 @@ def identity_edges(shifts: DataFrame, roster: DataFrame) -> DataFrame:
     return shift_links.unionByName(roster_links).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node key of the node's group."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")
+    edges = saved(edges, "identity-edges")
+    groups = connected_components(edges, "src", "dst")
+    return (
+        edges.select(F.col("dst").alias("node"))
+        .distinct()
+        .join(groups, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
     )
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        via_neighbour = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        jumped = labels.alias("a").join(
-            labels.alias("b"), F.col("a.label") == F.col("b.node")
-        ).select(F.col("a.node").alias("node"), F.col("b.label").alias("label"))
-        candidates = labels.unionByName(via_neighbour).unionByName(jumped)
-        updated = candidates.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity groups did not settle within {max_rounds} rounds")
 
 
 def link_identities(shifts: DataFrame, roster: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: naive timestamps compared in UTC, adaptive
 # execution for runtime join and partition choices, skew splitting for the
@@ -48,11 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that cut lineage or keep state write below it, never to a folder
-    local to one machine. It must be configured by the cluster or the caller.
+    local to one machine. A cluster must configure it; a local session without
+    the setting gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local["):
+        root = tempfile.mkdtemp(prefix="shift-audit-ckpt-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -63,3 +67,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back.
+
+    Cuts the lineage, so lost executors cost no recomputation, and leaves later
+    joins free to split skewed partitions.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
