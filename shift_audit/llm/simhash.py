@@ -89,9 +89,9 @@ def _connecting_pairs(a: np.ndarray, b: np.ndarray | None, max_bits: int) -> Ite
     group = np.arange(len(b))
     low_a, low_b = (np.bitwise_count(x & np.uint64(0xFFFFFFFF)).astype(np.int64) for x in (a, b))
     high_a, high_b = (np.bitwise_count(x >> np.uint64(32)).astype(np.int64) for x in (a, b))
-    for low in np.unique(low_a):
-        rows = np.flatnonzero(low_a == low)
-        near = np.flatnonzero(np.abs(low_b - low) + np.abs(high_b - high_a[rows[0]]) <= max_bits)
+    for low, high in np.unique(np.c_[low_a, high_a], axis=0):
+        rows = np.flatnonzero((low_a == low) & (high_a == high))
+        near = np.flatnonzero(np.abs(low_b - low) + np.abs(high_b - high) <= max_bits)
         step = max(1, _PAIRS_AT_ONCE // max(1, len(near)))
         for k in range(0, len(rows), step):
             part = rows[k : k + step]

@@ -12,6 +12,7 @@ the same however many landmarks there are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import product
@@ -19,18 +20,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shift_audit.llm.labels import bounded_sample, is_held_out
 from shift_audit.llm.word_arrays import hash_ranges, split_words, spread, text_slices
+from shift_audit.session import saved
 
 SAMPLE_DOCS_PER_LABEL = 4_000
 LANDMARKS = 240
 TOXIC_WORDS = 2_000
 CLEAN_WORDS = 10_000
-# Distinct sentences that hold a toxic word, as a share of the toxic documents, at least.
-LEAST_SHARE = 0.015
+# A word is taken for toxic if chance would put it into so many toxic sentences with this probability at most.
+CHANCE = 1e-6
 GAP_DISCOUNT = 0.6
 # Offsets of the second to fourth symbol of a subsequence that spans seven at most.
 _OFFSETS = [o for o in product(range(1, 7), repeat=3) if o[0] < o[1] < o[2]]
@@ -106,7 +109,7 @@ def _similarities(words: list[str], keys: np.ndarray, table: np.ndarray) -> np.n
     return np.concatenate(out)
 
 
-def _train_words(toxic: list[str], times: list[int], clean: list[str], landmarks: int) -> tuple[np.ndarray, float]:
+def _train_words(toxic: list[str], times: list[float], clean: list[str], landmarks: int) -> tuple[np.ndarray, float]:
     """Support vector machine that tells ``toxic`` from ``clean`` words, as subsequence weights.
 
     A toxic word weighs as much as the sentences it occurs in.
@@ -168,6 +171,12 @@ def _score_batches(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> I
         yield pa.record_batch([*(batch.column(c) for c in rest), pa.array(score)], [*rest, "score"])
 
 
+def _respelled(words: list[tuple[str, int]]) -> list[tuple[str, float]]:
+    """Toxic words, and each again with a character put in its middle, which counts a quarter."""
+    middles = [(w[: len(w) // 2], w[len(w) // 2 :], n / 4) for w, n in words if len(w) > 3]
+    return words + [(a + put + b, n) for put in "-x" for a, b, n in middles]
+
+
 def _fit_scale(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Logistic regression from a document's evidence to its label."""
     x = np.c_[evidence, np.ones(len(evidence))]
@@ -181,8 +190,13 @@ def _fit_scale(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return w
 
 
-def train_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS_PER_LABEL, landmarks: int = LANDMARKS) -> ToxicityModel:
-    """Learn from about ``sample_docs`` documents of each label in ``labelled`` (doc_id, text, toxic).
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS_PER_LABEL, landmarks: int = LANDMARKS
+) -> ToxicityModel:
+    """Learn from about ``sample_docs`` documents of each label (0 or 1) that are not held out.
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic. The sample is drawn from the
+    labels, so its few ids go to the documents and no text is shuffled.
 
     Sentences carry the label of their document. Words that occur far more
     often in toxic sentences are the machine's examples of toxic words, and
@@ -190,7 +204,14 @@ def train_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS_PER_LABEL
     of words and one row per sampled document. Without both labels every text
     scores 0.
     """
-    sample = bounded_sample(labelled, "toxic", sample_docs)
+    known = (
+        labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out())
+        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    )
+    chosen = F.broadcast(bounded_sample(known, "toxic", sample_docs))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("text is not null")
+    sample = saved(texts.join(chosen, "doc_id"), "labelled-sample")
     rows = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     unable = ToxicityModel(np.zeros(1 << 20, np.float32), -1.0, np.array([0.0, 0.0, -30.0]))
     if not rows.get(0) or not rows.get(1):
@@ -203,13 +224,17 @@ def train_toxicity(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS_PER_LABEL
         .groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     )
-    rate = (F.col("bad") / rows[1]) / ((F.col("good") + 0.5) / rows[0])
-    tied = words.filter((F.col("bad") >= max(min(3, rows[1]), LEAST_SHARE * rows[1])) & (rate >= 8)).orderBy(F.desc(F.col("bad") * F.log(rate)), "word")
-    toxic = tied.limit(TOXIC_WORDS).collect()
+    share = rows[1] / (rows[0] + rows[1])
+    own_share = F.col("bad") / (F.col("bad") + F.col("good"))
+    surprise = F.col("bad") * F.log(own_share / share) + F.when(F.col("good") == 0, 0.0).otherwise(
+        F.col("good") * F.log((1 - own_share) / (1 - share))
+    )
+    tied = words.filter((own_share > (1 + share) / 2) & (surprise > -math.log(CHANCE))).orderBy(F.desc(surprise), "word")
+    toxic = _respelled([(r["word"], r["bad"]) for r in tied.limit(TOXIC_WORDS).collect()])
     clean = [r["word"] for r in words.filter("bad = 0 or good > 3 * bad").orderBy(F.xxhash64("word")).limit(CLEAN_WORDS).collect()]
     if not toxic or not clean:
         return unable
-    weights, offset = _train_words([r["word"] for r in toxic], [r["bad"] for r in toxic], clean, landmarks)
+    weights, offset = _train_words([w for w, _ in toxic], [n for _, n in toxic], clean, landmarks)
     model = ToxicityModel(weights, offset, np.zeros(3))
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,9 +256,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     doc_id are scored but not learned from; other columns are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), is_held_out().alias("held_out"))
-    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    labelled = texts.filter("not held_out and text is not null").join(known, "doc_id")
-    model = train_toxicity(labelled.select("doc_id", "text", "toxic"), **settings)
+    model = train_toxicity(docs, labels, **settings)
     return texts.mapInArrow(
         partial(_score_batches, model=model), "doc_id long, held_out boolean, score double"
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -241,14 +264,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """Rows of ``docs`` that are not predicted to be toxic."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), is_held_out().alias("held_out"))
-    known = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    labelled = texts.filter("not held_out and text is not null").join(known, "doc_id")
-    model = train_toxicity(labelled.select("doc_id", "text", "toxic"), **settings)
+    model = train_toxicity(docs, labels, **settings)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             scored = next(_score_batches(iter([batch.select(["text"])]), model))
-            yield batch.filter(pa.compute.less(scored.column("score"), 0.5))
+            yield batch.filter(pc.less(scored.column("score"), 0.5))
 
     return docs.mapInArrow(clean, docs.schema)
