@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--as-of", dest="as_of", help="reporting date (YYYY-MM-DD)")
     parser.add_argument("--param", action="append", default=[], help="extra job parameter name=value")
     parser.add_argument("--out", help="write the result as Parquet to this folder (replaced)")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; by default what spark-submit or the configuration sets")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
 

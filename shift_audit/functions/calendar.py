@@ -24,6 +24,19 @@ DAY_STAMP_FORMAT = "MM_dd_yyyy"
 MONTH_STAMP_FORMAT = "MM_yyyy"
 
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def wall_micros(ts: str) -> Column:
+    """Microseconds from the epoch to a local wall time, whatever the session's time zone."""
+    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {ts})")
+
+
+def wall_time(micros: str) -> Column:
+    """Local wall time of a number that ``wall_micros`` gave."""
+    return F.expr(f"timestampadd(MICROSECOND, {micros}, {_EPOCH})")
+
+
 def to_date(value: date | datetime | str) -> date:
     if isinstance(value, datetime):
         return value.date()

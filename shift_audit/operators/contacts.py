@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shift_audit.functions.text import split_coordinator_name, strip
-from shift_audit.operators.joins import broadcast_if_small
 
 DIRECTOR_COLUMNS = ("director_first_name", "director_last_name", "director_email")
 
@@ -26,10 +25,9 @@ def weekly_directory(directory: DataFrame) -> DataFrame:
 def attach_directors(report: DataFrame, directory: DataFrame) -> DataFrame:
     """Left join on (admin_email, program) where nulls match nulls.
 
-    The directory holds one line per program and stays small; it is
-    broadcast after its size is checked.
+    The directory holds one line per program, so Spark broadcasts it by its size.
     """
-    d = broadcast_if_small(weekly_directory(directory))
+    d = weekly_directory(directory)
     cond = report["admin_email"].eqNullSafe(d["_dir_admin_email"]) & report["program"].eqNullSafe(
         d["_dir_program"]
     )
@@ -73,7 +71,7 @@ def attach_program_contacts(df: DataFrame, contacts: DataFrame, program_col: str
     Adds directory_program, director names and email, admin first and last
     name and directory_admin_email.
     """
-    c = broadcast_if_small(
+    c = (
         contacts.select(
             F.col("program_key").alias("_program_key"),
             F.col("program").alias("directory_program"),

@@ -34,6 +34,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shift_audit.functions.calendar import wall_micros
 from shift_audit.functions.text import email_key
 
 # Tasks run the per-block code below; shipping it by value means executors
@@ -187,8 +188,8 @@ def overlapping_shifts(shifts: DataFrame, block_hours: int = 24, partitions: int
     small ones.
     """
     width = block_hours * MICROS_PER_HOUR
-    s_us = F.unix_micros(F.col("start_ts").cast("timestamp"))
-    e_us = F.unix_micros(F.col("end_ts").cast("timestamp"))
+    s_us = wall_micros("start_ts")
+    e_us = wall_micros("end_ts")
     entries = (
         shifts.select("row_id", email_key("email").alias("email"), s_us.alias("s"), e_us.alias("e"))
         .filter(F.col("email").isNotNull() & F.col("s").isNotNull() & F.col("e").isNotNull())

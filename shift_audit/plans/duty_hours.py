@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shift_audit.functions.calendar import week_start_of
+from shift_audit.functions.calendar import wall_micros, wall_time, week_start_of
 from shift_audit.functions.text import contains_ignore_case, email_key, is_flagged, strip
 from shift_audit.operators.coverage import covered_dates
 
@@ -38,6 +38,13 @@ MAX_CONTINUOUS_HOURS = 28.0
 CALL_TEXT = "call"
 CALL_MIN_HOURS = 24.0
 MICROS_PER_HOUR = 3_600_000_000
+# A longer shift has a mistyped end; it is set aside rather than counted.
+LONGEST_PLAUSIBLE_HOURS = 48
+
+
+def is_plausible(max_hours: float = LONGEST_PLAUSIBLE_HOURS) -> Column:
+    """Whether a shift's end lies close enough to its start to be believed."""
+    return wall_micros("end_ts") - wall_micros("start_ts") <= max_hours * MICROS_PER_HOUR
 
 
 def current_shifts(shifts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -60,22 +67,29 @@ def current_shifts(shifts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def duty_hour_rule_evaluation(
-    shifts: DataFrame, weeks: list[date] | None = None, carry: tuple[str, ...] = ()
+    shifts: DataFrame,
+    weeks: list[date] | None = None,
+    carry: tuple[str, ...] = (),
+    max_hours: float = LONGEST_PLAUSIBLE_HOURS,
 ) -> DataFrame:
     """Per (email, week with a shift): hours, four-week figures and recomputed breaches.
 
+    A shift of more than ``max_hours`` has a mistyped end. It adds no hours, call or
+    duty day, and is counted in ``shifts_set_aside``.
+
     ``carry`` names shift columns to report per week, taken from the week's
     first current shift (earliest start, then smallest row_id).
     """
     current = current_shifts(shifts, carry)
-    hours = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(MICROS_PER_HOUR)
+    length = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / F.lit(MICROS_PER_HOUR)
+    hours = F.when(is_plausible(max_hours), length)
     per_shift = current.select(
         "email",
         week_start_of("start_ts").alias("week_start"),
         hours.alias("hours"),
-        (contains_ignore_case("work_type", CALL_TEXT) | (hours >= CALL_MIN_HOURS)).alias("is_call"),
+        (hours.isNotNull() & (contains_ignore_case("work_type", CALL_TEXT) | (hours >= CALL_MIN_HOURS))).alias("is_call"),
         is_flagged("in_violation").alias("flagged"),
-        covered_dates("start_ts", "end_ts").alias("dates"),
+        F.when(hours.isNotNull(), covered_dates("start_ts", "end_ts")).alias("dates"),
         F.struct("start_ts", "row_id").alias("_order"),
         *carry,
     )
@@ -103,6 +117,7 @@ def duty_hour_rule_evaluation(
             F.max(F.when(own, F.col("hours"))).alias("longest_shift_hours"),
             F.count_if(own & F.col("flagged")).alias("flagged_shifts"),
             F.count_if(own).alias("shifts"),
+            F.count_if(own & F.col("hours").isNull()).alias("shifts_set_aside"),
             F.size(F.collect_set("_m.day")).alias("duty_days"),
             *[F.min_by(c, F.when(own, F.col("_order"))).alias(c) for c in carry],
         )
@@ -128,6 +143,7 @@ def duty_hour_rule_evaluation(
         "email",
         "week_start",
         "shifts",
+        "shifts_set_aside",
         F.round("hours", 2).alias("hours"),
         F.round("avg_weekly_hours_4w", 2).alias("avg_weekly_hours_4w"),
         F.col("days_off_4w").cast("bigint").alias("days_off_4w"),
@@ -184,13 +200,13 @@ def short_rest_between_shifts(
     spread over many small window partitions rather than one.
     """
     width = block_hours * MICROS_PER_HOUR
-    current = current_shifts(shifts).select(
+    current = current_shifts(shifts).filter(is_plausible()).select(
         "row_id",
         "email",
         "start_ts",
         "end_ts",
-        F.unix_micros(F.col("start_ts").cast("timestamp")).alias("s"),
-        F.unix_micros(F.col("end_ts").cast("timestamp")).alias("e"),
+        wall_micros("start_ts").alias("s"),
+        wall_micros("end_ts").alias("e"),
     ).withColumn("block", F.floor(F.col("s") / F.lit(width)))
     # Latest end of every earlier block, per email: one row per (email, block).
     per_block = current.groupBy("email", "block").agg(F.max("e").alias("block_end"))
@@ -211,6 +227,6 @@ def short_rest_between_shifts(
         "row_id",
         "email",
         "start_ts",
-        F.timestamp_micros("_prev_e").cast("timestamp_ntz").alias("previous_end"),
+        wall_time("_prev_e").alias("previous_end"),
         F.round(rest, 2).alias("rest_hours"),
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ def _previous_run(spark: SparkSession, root: str, as_of: date) -> date | None:
     """Latest earlier run date with a stored weekly detail, if any."""
     try:
         stored = read_period_table(spark, root, WEEKLY_DETAIL).select("as_of").distinct()
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     earlier = [to_date(str(r.as_of)) for r in stored.collect() if to_date(str(r.as_of)) < as_of]
     return max(earlier) if earlier else None

@@ -24,9 +24,9 @@ from shift_audit.functions.calendar import (
 )
 from shift_audit.functions.text import strip
 from shift_audit.operators.contacts import attach_program_contacts, program_contacts
-from shift_audit.operators.joins import broadcast_if_small
 from shift_audit.operators.rollups import report_summary
 from shift_audit.plans.reports import (
+    weekly_compliance_report,
     MONTHLY_COLUMNS,
     WEEKLY_COLUMNS,
     monthly_findings,
@@ -62,7 +62,7 @@ def weekly_run_details(
         return None
     weeks = sorted({previous_week(d) for d in dates})
     rows = weekly_unscoped(shifts, roster, directory, weeks)
-    requests = broadcast_if_small(
+    requests = (
         runs.filter(F.col("cadence") == "weekly").withColumn("week_start", previous_week_col("as_of"))
     )
     joined = rows.join(requests, "week_start")
@@ -79,7 +79,7 @@ def monthly_run_details(
         return None
     months = sorted({previous_month(d)[0] for d in dates})
     rows = monthly_findings(shifts, roster, months).withColumnRenamed("period", "month_start")
-    requests = broadcast_if_small(
+    requests = (
         runs.filter(F.col("cadence") == "monthly").withColumn(
             "month_start", previous_month_start_col("as_of")
         )
@@ -215,7 +215,10 @@ def weekly_report_history(
     """Each weekly request's previous report, kept under the twice-weekly history date."""
     weekly = weekly_requests(audit_runs)
     details = weekly_run_details(shifts, roster, directory, weekly)
-    links = broadcast_if_small(history_links(weekly))
+    if details is None:
+        none = weekly_compliance_report(shifts, roster, directory, date(1970, 1, 1)).filter(F.lit(False))
+        return none.select(F.lit(None).cast("date").alias("history_date"), *WEEKLY_COLUMNS)
+    links = history_links(weekly)
     return details.join(links, "run_id").select("history_date", *WEEKLY_COLUMNS)
 
 

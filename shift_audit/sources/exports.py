@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shift_audit.operators.joins import broadcast_if_small
 
 # Output columns of a shift export, in sheet order, with their types.
 SHIFT_EXPORT_COLUMNS = (
@@ -143,7 +142,7 @@ def file_headers(cells: DataFrame) -> DataFrame:
 
 def classify_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     """Tag every sheet row below the header as data, blank or a repeated header."""
-    h = broadcast_if_small(headers.select("file_name", "kind", "header", "accepted"))
+    h = headers.select("file_name", "kind", "header", "accepted")
     rows = cells.filter(F.col("sheet_row") > 1).join(h, "file_name")
     blank = ~F.exists("cells", lambda x: x.isNotNull())
     repeated = F.coalesce(F.col("cells").eqNullSafe(F.col("header")), F.lit(False))

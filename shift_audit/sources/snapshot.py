@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from shift_audit.session import FILES_PER_TRIGGER
 from shift_audit.sources.exports import export_date
 
 EXPORT_CELLS_SCHEMA = StructType(
@@ -24,7 +25,7 @@ EXPORT_CELLS_SCHEMA = StructType(
 )
 
 
-def snapshot_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def snapshot_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     return (
         spark.readStream.schema(EXPORT_CELLS_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -38,7 +39,13 @@ def snapshot_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     )
 
 
-def run_snapshot(spark: SparkSession, landing_dir: str, checkpoint_dir: str, snapshot_dir: str) -> None:
+def run_snapshot(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    snapshot_dir: str,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
+) -> None:
     """Consume every file not yet consumed and append it under its run date.
 
     The file sink commits each micro-batch in its own log, so a restart
@@ -46,7 +53,7 @@ def run_snapshot(spark: SparkSession, landing_dir: str, checkpoint_dir: str, sna
     files adds nothing.
     """
     query = (
-        snapshot_stream(spark, landing_dir)
+        snapshot_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .partitionBy("run_date")

@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shift_audit.session import FILES_PER_TRIGGER
 from shift_audit.sources.exports import export_date, ingest_exports, rejected_files
 from shift_audit.sources.snapshot import EXPORT_CELLS_SCHEMA
 
@@ -31,7 +32,13 @@ STREAMED_SHIFT_COLUMNS = (
 )
 
 
-def run_export_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str, out_dir: str) -> None:
+def run_export_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
+) -> None:
     """Ingest every landed shift export not yet consumed."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -53,7 +60,7 @@ def run_export_stream(spark: SparkSession, landing_dir: str, checkpoint_dir: str
 
     query = (
         spark.readStream.schema(EXPORT_CELLS_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(landing_dir)
         .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(ingest)

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shift_audit.session import FILES_PER_TRIGGER
 from shift_audit.functions.calendar import week_start_of
 from shift_audit.functions.text import email_key, is_flagged, strip
 from shift_audit.operators.coverage import covered_dates
 
 
 def shift_stream(
-    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     return (
         spark.readStream.schema(schema)
@@ -53,7 +54,12 @@ def violation_alerts(entries: DataFrame) -> DataFrame:
 
 
 def run_violation_alerts(
-    spark: SparkSession, landing_dir: str, schema: StructType, checkpoint_dir: str, alerts_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType,
+    checkpoint_dir: str,
+    alerts_dir: str,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
     """Append alerts for every entry that arrived since the last run.
 
@@ -61,7 +67,7 @@ def run_violation_alerts(
     exactly once across restarts.
     """
     query = (
-        violation_alerts(shift_stream(spark, landing_dir, schema))
+        violation_alerts(shift_stream(spark, landing_dir, schema, max_files_per_trigger))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -93,7 +99,12 @@ def weekly_coverage_updates(entries: DataFrame) -> DataFrame:
 
 
 def run_weekly_coverage(
-    spark: SparkSession, landing_dir: str, schema: StructType, checkpoint_dir: str, table_dir: str
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType,
+    checkpoint_dir: str,
+    table_dir: str,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
     """Fold newly arrived entries into the per-week coverage table.
 
@@ -106,7 +117,7 @@ def run_weekly_coverage(
         batch.write.mode("overwrite").parquet(posixpath.join(table_dir, f"batch_id={batch_id}"))
 
     query = (
-        weekly_coverage_updates(shift_stream(spark, landing_dir, schema))
+        weekly_coverage_updates(shift_stream(spark, landing_dir, schema, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
