@@ -118,22 +118,20 @@ def similar_contents(docs: DataFrame, parts: DataFrame, similarity: float = SIMI
     which keeps the pairs in proportion to the paragraphs. Contents that share a
     shingle without being similar to either meet again in other bands.
     """
-    distinct = parts.groupBy("content").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("doc_id"))
-    banded = saved(
-        distinct.select("content", "doc_id", F.posexplode("bands").alias("band", "least")), "paragraph-bands"
-    )
-    ends = saved(
-        banded.groupBy("band", "least")
-        .agg(F.min("content").alias("low"), F.max("content").alias("high"))
-        .filter("low < high"),
-        "colliding-bands",
-    )
-    met = banded.join(ends, ["band", "least"])
+    distinct = parts.select("content", "bands").dropDuplicates(["content"])
+    band = Window.partitionBy("least")
     pairs = saved(
-        met.select("content", F.explode(F.array("low", "high")).alias("other")).filter("content != other").distinct(),
+        distinct.select("content", F.explode("bands").alias("least"))
+        .select("content", F.min("content").over(band).alias("low"), F.max("content").over(band).alias("high"))
+        .filter("low < high")
+        .select("content", F.explode(F.array("low", "high")).alias("other"))
+        .filter("content != other")
+        .distinct(),
         "similar-candidates",
     )
-    wanted = met.groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
+    met = pairs.select("content").union(pairs.select("other")).distinct()
+    places = parts.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(met, "content")
+    wanted = places.groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id")
     shingles = saved(
         texts.select("text", "contents")
