@@ -8,6 +8,8 @@ WITH cur AS (
     SELECT v.row_id AS row_id, email, start_ts,
            max(v.end_ts) OVER (PARTITION BY email ORDER BY start_ts, v.row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_end
     FROM cur
+    -- a longer shift has a mistyped end
+    WHERE v.end_ts - start_ts <= INTERVAL 48 HOUR
 )
 SELECT row_id, email, start_ts, previous_end,
        round((epoch_us(start_ts) - epoch_us(previous_end)) / 3600000000.0, 2) AS rest_hours
