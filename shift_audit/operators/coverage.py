@@ -38,6 +38,24 @@ def covered_dates(
     return dates
 
 
+def covered_day_mask(week_start: str, cap_days: int, reversed_shift: str = "none") -> Column:
+    """The dates of ``covered_dates`` as bits of a long, bit 0 being the week's Sunday.
+
+    Each shift starts in the week and sets at most ``cap_days`` bits, so a mask
+    has room for caps up to 57. Masks of several shifts combine with ``bit_or``;
+    their bit count says exactly whether ``cap_days`` dates are covered.
+    """
+    if not 1 <= cap_days <= 57:
+        raise ValueError(f"cap_days must lie between 1 and 57, not {cap_days}")
+    if reversed_shift not in ("none", "start_day"):
+        raise ValueError(f"unknown reversed_shift {reversed_shift!r}")
+    length = F.datediff(F.to_date("end_ts"), F.to_date("start_ts")) + 1
+    backwards = F.lit(1 if reversed_shift == "start_day" else 0)
+    days = F.when(length >= 1, F.least(length, F.lit(cap_days))).when(length < 1, backwards).otherwise(0)
+    ones = F.call_function("shiftleft", F.lit(1).cast("bigint"), days) - 1
+    return F.call_function("shiftleft", ones, F.datediff(F.to_date("start_ts"), week_start))
+
+
 def shift_days(shifts: DataFrame, reversed_shift: str = "none") -> DataFrame:
     """One row per (shift row, covered date); a shift with no date keeps one null row."""
     return shifts.select(

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from shift_audit.functions.calendar import wall_micros
 from shift_audit.functions.text import email_key
+from shift_audit.operators.joins import salted_join
 
 # Tasks run the per-block code below; shipping it by value means executors
 # need only numpy and pandas, not this package.
@@ -233,7 +234,7 @@ def overlapping_shifts(shifts: DataFrame, block_hours: int = 24, partitions: int
         )
         .filter(F.col("overlaps") > 0)
     )
-    return entries.join(totals, ["email", "s", "e"]).select(
+    return salted_join(entries, totals, ["email", "s", "e"], "row_id").select(
         "row_id",
         "email",
         F.col("overlaps").cast("bigint").alias("overlaps"),

@@ -4,9 +4,8 @@ The reports need, per person and week: covered days, whether a watched
 work type or a flagged shift occurred, the violation messages, and the
 identity candidates each report consults. All of it comes from a single
 grouped aggregation over the week's shifts, so the shift log is scanned
-once per report rather than once per detector. Every aggregate is either
-insensitive to the day expansion (``bool_or``, ``collect_set``, ``min_by``)
-or counted on the first expanded row of a shift only.
+once per report rather than once per detector. The aggregates can be merged
+with those of later shifts, so the same rows also serve as stored state.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shift_audit.functions.calendar import week_label_col
 from shift_audit.functions.text import is_flagged
-from shift_audit.operators.coverage import covered_dates
+from shift_audit.operators.coverage import covered_day_mask
 from shift_audit.operators.detectors import (
     is_watched_work_type,
     period_of,
@@ -28,6 +27,9 @@ from shift_audit.operators.detectors import (
 from shift_audit.policy import Policy
 
 IDENTITY_COLUMNS = ("first_name", "last_name", "program", "admin_email")
+STATE_KEYS = ("period", "email", "week_start")
+# Per-column identity candidates: of the watched and of the flagged shifts.
+_CANDIDATES = tuple(f"{kind}_{c}" for kind in ("resq", "flag") for c in IDENTITY_COLUMNS)
 
 
 def _first_non_null(c: str, among: Column, order: Column) -> Column:
@@ -35,49 +37,75 @@ def _first_non_null(c: str, among: Column, order: Column) -> Column:
     return F.min_by(F.col(c), F.when(among & F.col(c).isNotNull(), order))
 
 
-def person_week_summary(
-    week_shifts: DataFrame, policy: Policy, cap_days: int | None = None
-) -> DataFrame:
-    """Per (period, email, week_start): coverage, flags, messages, identity candidates.
+def person_week_states(week_shifts: DataFrame, policy: Policy) -> DataFrame:
+    """Per (period, email, week_start): a state that ``merge_states`` can combine.
 
-    ``cap_days`` limits each shift's expansion; see ``covered_dates``. The
-    set of covered dates per person and week is bounded by the calendar,
-    not by the number of shifts, so ``collect_set`` stays small even for an
-    account that logs a large share of all rows.
+    Covered dates are a bit mask counted from the week's Sunday, with at most
+    ``policy.min_days`` dates a shift; see ``covered_day_mask``. "First" picks
+    carry the row_id they were chosen by, so the smallest of two states is the
+    pick over both.
     """
-    watched = is_watched_work_type(policy)
-    flagged = is_flagged("in_violation")
+    row_id = F.col("row_id")
+    identity = F.struct(*[F.col(c) for c in IDENTITY_COLUMNS]).alias("line")
     rows = week_shifts.select(
-        "period",
-        "email",
-        "week_start",
+        *STATE_KEYS,
         "row_id",
-        watched.alias("_resq"),
-        flagged.alias("_flag"),
-        F.when(flagged, violation_message(policy)).alias("_message"),
+        is_watched_work_type(policy).alias("_resq"),
+        is_flagged("in_violation").alias("_flag"),
+        F.when(is_flagged("in_violation"), violation_message(policy)).alias("_message"),
         *shift_identity(policy),
-        F.posexplode_outer(
-            covered_dates("start_ts", "end_ts", policy.reversed_shift, cap_days)
-        ).alias("_pos", "day"),
+        covered_day_mask("week_start", policy.min_days, policy.reversed_shift).alias("_days"),
     )
-    first_row = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    identity = F.struct(*[F.col(c) for c in IDENTITY_COLUMNS])
-    offence_rank = F.when(F.col("_resq"), F.struct(F.lit(0).alias("p"), F.col("row_id").alias("r"))).when(
-        F.col("_flag"), F.struct(F.lit(1).alias("p"), F.col("row_id").alias("r"))
+    offence = F.when(F.col("_resq"), F.struct(F.lit(0).alias("kind"), row_id, identity)).when(
+        F.col("_flag"), F.struct(F.lit(1).alias("kind"), row_id, identity)
     )
-    aggs = [
-        F.size(F.collect_set("day")).cast("bigint").alias("days_worked"),
-        F.count_if(first_row).alias("shifts"),
-        F.count_if(first_row & F.col("_resq")).alias("resq_shifts"),
-        F.count_if(first_row & F.col("_flag")).alias("flagged_shifts"),
-        F.collect_set("_message").alias("messages"),
-        F.min_by(identity, F.col("row_id")).alias("first_shift"),
-        F.min_by(identity, offence_rank).alias("first_offence"),
+    picks = [
+        F.min(F.when(F.col(f"_{kind}") & F.col(c).isNotNull(), F.struct(row_id, F.col(c).alias("value")))).alias(
+            f"{kind}_{c}"
+        )
+        for kind in ("resq", "flag")
+        for c in IDENTITY_COLUMNS
     ]
-    for c in IDENTITY_COLUMNS:
-        aggs.append(_first_non_null(c, F.col("_resq"), F.col("row_id")).alias(f"resq_{c}"))
-        aggs.append(_first_non_null(c, F.col("_flag"), F.col("row_id")).alias(f"flag_{c}"))
-    return rows.groupBy("period", "email", "week_start").agg(*aggs)
+    return rows.groupBy(*STATE_KEYS).agg(
+        F.bit_or("_days").alias("days"),
+        F.count(F.lit(1)).alias("shifts"),
+        F.count_if("_resq").alias("resq_shifts"),
+        F.count_if("_flag").alias("flagged_shifts"),
+        F.collect_set("_message").alias("messages"),
+        F.min(F.struct(row_id, identity)).alias("first_shift"),
+        F.min(offence).alias("first_offence"),
+        *picks,
+    )
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per person and week from states over disjoint sets of shifts."""
+    return states.groupBy(*STATE_KEYS).agg(
+        F.bit_or("days").alias("days"),
+        *[F.sum(c).alias(c) for c in ("shifts", "resq_shifts", "flagged_shifts")],
+        F.array_distinct(F.flatten(F.collect_list("messages"))).alias("messages"),
+        *[F.min(c).alias(c) for c in ("first_shift", "first_offence", *_CANDIDATES)],
+    )
+
+
+def summary_of(states: DataFrame) -> DataFrame:
+    """Readable form of the states: covered days (exact below ``min_days``), counts, identities."""
+    return states.select(
+        *STATE_KEYS,
+        F.bit_count("days").cast("bigint").alias("days_worked"),
+        "shifts",
+        "resq_shifts",
+        "flagged_shifts",
+        "messages",
+        F.col("first_shift.line").alias("first_shift"),
+        F.col("first_offence.line").alias("first_offence"),
+        *[F.col(f"{c}.value").alias(c) for c in _CANDIDATES],
+    )
+
+
+def person_week_summary(week_shifts: DataFrame, policy: Policy) -> DataFrame:
+    """Per (period, email, week_start): coverage, flags, messages, identity candidates."""
+    return summary_of(person_week_states(week_shifts, policy))
 
 
 def no_entry_weeks(
@@ -94,7 +122,7 @@ def no_entry_weeks(
 
 def person_findings(
     people: DataFrame,
-    week_shifts: DataFrame,
+    summary: DataFrame,
     week_starts: list[date],
     policy: Policy,
 ) -> DataFrame:
@@ -104,7 +132,7 @@ def person_findings(
     resq, violations, missing_weeks. ``violations`` is null without flagged
     shifts and empty text when flagged shifts carry no message;
     ``missing_weeks`` lists the labels of weeks with no entry or partial
-    coverage.
+    coverage. ``summary`` is what ``person_week_summary`` gives.
 
     The plan is two shuffles: shifts are aggregated per (period, email,
     week), then those rows and the roster rows (one per period) are
@@ -112,7 +140,6 @@ def person_findings(
     weeks are the period's weeks minus the weeks they logged, so no anti
     join, second scan of the shift log or identity join is needed.
     """
-    summary = person_week_summary(week_shifts, policy, cap_days=policy.min_days)
     partial = F.col("days_worked") < policy.min_days
     style = policy.label_style
     struct_type = summary.schema["first_offence"].dataType

@@ -27,7 +27,8 @@ from shift_audit.functions.calendar import (
 )
 from shift_audit.functions.text import email_key, is_blank, is_flagged, split_person_name, strip
 from shift_audit.operators import detectors as d
-from shift_audit.operators.person_week import person_week_summary
+from shift_audit.operators.coverage import covered_dates
+from shift_audit.operators.joins import salted_join
 from shift_audit.policy import EXCLUDED_STATUSES, Policy
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -270,8 +271,8 @@ def duplicate_shift_members(shifts: DataFrame) -> DataFrame:
     The same groups as ``duplicate_shift_entries`` without gathering a
     group's row_ids into one array, so a group of any size stays spread over
     many rows and tasks. Group sizes and first ids are pre-aggregated per
-    digest map-side; joining them back to the entries splits a hot digest
-    across tasks under adaptive skew handling.
+    digest map-side; the join back to the entries is salted, so the entries
+    of a hot digest are shared among tasks.
     """
     digests = shifts.select("row_id", content_digest(shifts).alias("_digest"))
     groups = (
@@ -279,7 +280,7 @@ def duplicate_shift_members(shifts: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
-    return digests.join(groups, "_digest").select("first_row_id", "row_id", "copies")
+    return salted_join(digests, groups, ["_digest"], "row_id").select("first_row_id", "row_id", "copies")
 
 
 def latest_shift_versions(shifts: DataFrame) -> DataFrame:
@@ -431,8 +432,22 @@ def person_week_compliance_matrix(
     """
     policy = SPAN.with_(min_days=min_days)
     week_shifts = d.shifts_in_weeks(d.prepare_shifts(shifts, policy), week_starts, policy)
-    summary = person_week_summary(week_shifts, policy).select(
-        "email", "week_start", "days_worked", "shifts", "flagged_shifts", "resq_shifts"
+    first_date = F.coalesce(F.col("_pos") == 0, F.lit(True))
+    summary = (
+        week_shifts.select(
+            "email",
+            "week_start",
+            d.is_watched_work_type(policy).alias("_resq"),
+            is_flagged("in_violation").alias("_flag"),
+            F.posexplode_outer(covered_dates()).alias("_pos", "day"),
+        )
+        .groupBy("email", "week_start")
+        .agg(
+            F.size(F.collect_set("day")).cast("bigint").alias("days_worked"),
+            F.count_if(first_date).alias("shifts"),
+            F.count_if(first_date & F.col("_flag")).alias("flagged_shifts"),
+            F.count_if(first_date & F.col("_resq")).alias("resq_shifts"),
+        )
     )
     current = current_roster(roster).select("email")
     weeks = F.array(*[F.lit(w) for w in week_starts])
@@ -490,18 +505,17 @@ def repeat_missing_hours(matrix: DataFrame, min_weeks: int = 3) -> DataFrame:
     )
     island = F.col("_idx") - F.row_number().over(Window.partitionBy("email").orderBy("_idx"))
     runs = missed.withColumn("_island", island).groupBy("email", "_island").agg(
-        F.count(F.lit(1)).alias("_len")
+        F.count(F.lit(1)).alias("_len"), F.min("week_start").alias("_first"), F.max("week_start").alias("_last")
     )
-    per_person = missed.groupBy("email").agg(
-        F.count(F.lit(1)).alias("missed_weeks"),
-        F.min("week_start").alias("first_missed"),
-        F.max("week_start").alias("last_missed"),
-    )
-    streaks = runs.groupBy("email").agg(F.max("_len").alias("longest_streak"))
     return (
-        per_person.filter(F.col("missed_weeks") >= min_weeks)
-        .join(streaks, "email")
-        .select("email", "missed_weeks", "longest_streak", "first_missed", "last_missed")
+        runs.groupBy("email")
+        .agg(
+            F.sum("_len").alias("missed_weeks"),
+            F.max("_len").alias("longest_streak"),
+            F.min("_first").alias("first_missed"),
+            F.max("_last").alias("last_missed"),
+        )
+        .filter(F.col("missed_weeks") >= min_weeks)
     )
 
 

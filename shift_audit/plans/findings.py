@@ -98,7 +98,7 @@ def finding_counts(
     for policy, as_of in ((WEEKLY, weekly_as_of), (MONTHLY, monthly_as_of)):
         weeks = period_weeks(as_of, policy)
         ws = week_shifts(shifts, as_of, policy)
-        summary = person_week_summary(ws, policy, cap_days=policy.min_days)
+        summary = person_week_summary(ws, policy)
         from_shifts = summary.agg(
             F.coalesce(F.sum("resq_shifts"), F.lit(0)).cast("bigint").alias("resq"),
             F.coalesce(F.sum("flagged_shifts"), F.lit(0)).cast("bigint").alias("violation"),

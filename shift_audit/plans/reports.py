@@ -17,7 +17,7 @@ from shift_audit.functions.calendar import month_week_starts, previous_month, pr
 from shift_audit.functions.text import strip
 from shift_audit.operators.contacts import attach_directors, attach_program_contacts, program_contacts
 from shift_audit.operators.detectors import prepare_shifts, roster_people, shifts_in_weeks
-from shift_audit.operators.person_week import person_findings
+from shift_audit.operators.person_week import person_findings, person_week_summary, summary_of
 from shift_audit.policy import MONTHLY, WEEKLY, Policy
 
 WEEKLY_COLUMNS = (
@@ -76,7 +76,8 @@ def findings_for_weeks(
 ) -> DataFrame:
     """Per-person findings of every period the weeks make up."""
     week_shifts = shifts_in_weeks(prepare_shifts(shifts, policy), week_starts, policy)
-    return person_findings(roster_people(roster, policy), week_shifts, week_starts, policy)
+    summary = person_week_summary(week_shifts, policy)
+    return person_findings(roster_people(roster, policy), summary, week_starts, policy)
 
 
 def weekly_findings(
@@ -168,6 +169,19 @@ def weekly_report_backfill(
     )
 
 
+def weekly_lists_from_states(
+    states: DataFrame,
+    roster: DataFrame,
+    directory: DataFrame,
+    week_starts: list[date],
+    marker: str | None = ACCREDITED_MARKER,
+) -> DataFrame:
+    """``weekly_report_backfill`` from stored person-week states instead of shifts."""
+    findings = person_findings(roster_people(roster, WEEKLY), summary_of(states), week_starts, WEEKLY)
+    rows = attach_directors(findings, directory).withColumnRenamed("period", "week_start")
+    return rows.filter(scope_reason(marker, None, None).isNull()).select("week_start", *WEEKLY_COLUMNS)
+
+
 def weekly_scope_exclusions(
     shifts: DataFrame,
     roster: DataFrame,

@@ -5,12 +5,15 @@ each entry's start, then the weekly list of each week a new entry starts in
 is recomputed from that week's part of the store and written over that
 week's folder. A batch reads only the weeks it touched, not the whole store.
 Weeks no entry touched are left alone, and a week's list is always replaced
-whole, never merged, so a trainee who fixed their hours drops off.
+whole, never merged, so a trainee who fixed their hours drops off. The job is
+given the weeks it keeps; the first batch writes a list for each of them, since
+trainees without any entry belong on a list too.
 """
 
 from __future__ import annotations
 
 import posixpath
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from shift_audit.functions.calendar import week_start_of
 from shift_audit.plans.reports import WEEKLY_COLUMNS, weekly_report_backfill
+from shift_audit.session import FILES_PER_TRIGGER
 from shift_audit.streaming.shift_stream import shift_stream
 
 STORE = "shift_store"
@@ -25,7 +29,7 @@ LISTS = "weekly_lists"
 MANIFEST = "refreshed_weeks"
 
 
-def touched_weeks(batch: DataFrame) -> list:
+def touched_weeks(batch: DataFrame) -> list[date]:
     """Distinct Sundays of the new entries' start weeks (a few dates per batch)."""
     rows = (
         batch.filter(F.col("start_ts").isNotNull())
@@ -42,8 +46,10 @@ def run_incremental_weekly_reports(
     schema: StructType,
     roster: DataFrame,
     directory: DataFrame,
+    week_starts: list[date],
     checkpoint_dir: str,
     out_dir: str,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
     """Process every arrival batch not yet committed and refresh the weeks it touches.
 
@@ -65,15 +71,16 @@ def run_incremental_weekly_reports(
             batch.unpersist()
 
     def refresh_weeks(batch: DataFrame, batch_id: int) -> None:
-        weeks = touched_weeks(batch)
+        batch = batch.withColumn("store_week", week_start_of("start_ts")).filter(
+            F.col("store_week").isin(week_starts)
+        )
+        weeks = week_starts if batch_id == 0 else touched_weeks(batch)
         if not weeks:
             return
         # Rebalancing on the week gives each week a few files per batch, and
         # adaptive execution still splits a week that holds most of a batch.
         (
-            batch.filter(F.col("start_ts").isNotNull())
-            .withColumn("store_week", week_start_of("start_ts"))
-            .withColumn("batch_id", F.lit(batch_id))
+            batch.withColumn("batch_id", F.lit(batch_id))
             .hint("rebalance", "store_week")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -81,7 +88,8 @@ def run_incremental_weekly_reports(
             .parquet(store_dir)
         )
         store = (
-            spark.read.parquet(store_dir)
+            spark.read.schema(StructType(schema.fields).add("store_week", "date").add("batch_id", "int"))
+            .parquet(store_dir)
             .filter(F.col("store_week").isin(weeks) & (F.col("batch_id") <= batch_id))
             .drop("store_week", "batch_id")
         )
@@ -100,7 +108,7 @@ def run_incremental_weekly_reports(
         manifest.write.mode("overwrite").parquet(posixpath.join(manifest_dir, f"version={batch_id}"))
 
     query = (
-        shift_stream(spark, landing_dir, schema)
+        shift_stream(spark, landing_dir, schema, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(refresh)
         .trigger(availableNow=True)
