@@ -19,8 +19,10 @@ from shift_audit.policy import MONTHLY, WEEKLY
 from shift_audit.sources.tables import (
     AUDIT_RUNS,
     EXPORT_CELLS,
+    EXPORT_WORKBOOKS,
     ROSTER,
     SHIFT_LOG,
+    SHIFT_REPORT_COLUMNS,
     read_directory,
     read_roster,
     read_shifts,
@@ -435,6 +437,14 @@ def weekly_monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def weekly_lists_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekly list as it stood when due, compared with the list today's log gives."""
+    from shift_audit.plans.followups import weekly_lists_as_sent as compare
+
+    shifts = read_shifts(spark, data_dir, (*SHIFT_REPORT_COLUMNS, "logged_ts"))
+    return compare(shifts, read_roster(spark, data_dir), read_directory(spark, data_dir), span_weeks())
+
+
 # ------------------------------------------------------------ export ingestion
 
 
@@ -541,3 +551,26 @@ def short_rest_between_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return short_rest(
         read_shifts(spark, data_dir, ("row_id", "email", "work_type", "start_ts", "end_ts", "in_violation", "updated_ts"))
     )
+
+
+def publish_reports_from_workbooks(
+    spark: SparkSession, data_dir: str, reports_dir: str | None = None
+) -> DataFrame:
+    """Weekly and monthly reports published for every export date of the workbooks.
+
+    They are written below ``reports_dir``, by default a new folder in the shared
+    checkpoint folder.
+    """
+    from shift_audit.plans.workbook_runs import newest_files, publish_workbook_reports
+    from shift_audit.session import new_work_dir
+
+    files = newest_files(read_table(spark, data_dir, EXPORT_WORKBOOKS))
+    root = reports_dir or new_work_dir(spark, "published-reports")
+    return publish_workbook_reports(spark, files, read_directory(spark, data_dir), root)
+
+
+def roster_history_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trainee's program and status over successive roster workbooks."""
+    from shift_audit.plans.workbook_runs import newest_files, roster_history
+
+    return roster_history(newest_files(read_table(spark, data_dir, EXPORT_WORKBOOKS)))

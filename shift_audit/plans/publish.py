@@ -28,6 +28,15 @@ MONTHLY_SUMMARY = "monthly_summary"
 MONTHLY_COUNTS = "monthly_program_counts"
 
 
+def weekly_detail_path(root: str, as_of: date) -> str:
+    return period_path(root, WEEKLY_DETAIL, "as_of", as_of)
+
+
+def monthly_detail_path(root: str, as_of: date) -> str:
+    """Folder of the monthly report published on ``as_of``, named for the month before."""
+    return period_path(root, MONTHLY_DETAIL, "month_start", previous_month(as_of)[0])
+
+
 def _previous_run(spark: SparkSession, root: str, as_of: date) -> date | None:
     """Latest earlier run date with a stored weekly detail, if any."""
     try:
@@ -55,7 +64,7 @@ def publish_weekly_report(
     as_of = to_date(as_of)
     previous = _previous_run(spark, root, as_of)
     if previous is not None:
-        kept = spark.read.parquet(period_path(root, WEEKLY_DETAIL, "as_of", previous))
+        kept = spark.read.parquet(weekly_detail_path(root, previous))
         write_period(kept, root, WEEKLY_HISTORY, "history_date", history_date(as_of), ["email"])
     report = reports.weekly_compliance_report(
         shifts, roster, directory, as_of, marker, excluded_emails, allowed_programs

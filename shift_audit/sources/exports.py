@@ -87,15 +87,15 @@ def parse_timestamp(c: Column) -> Column:
     )
 
 
-def parse_date(c: Column) -> Column:
-    return F.coalesce(*[F.to_date(F.try_to_timestamp(c, F.lit(fmt))) for fmt in DATE_FORMATS])
+def parse_date(c: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
+    return F.coalesce(*[F.to_date(F.try_to_timestamp(c, F.lit(fmt))) for fmt in formats])
 
 
-def _typed(cell: Column, kind: str) -> Column:
+def _typed(cell: Column, kind: str, date_formats: tuple[str, ...]) -> Column:
     if kind == "timestamp":
         return parse_timestamp(cell)
     if kind == "date":
-        return parse_date(cell)
+        return parse_date(cell, date_formats)
     if kind == "double":
         return cell.try_cast("double")
     return cell
@@ -151,12 +151,13 @@ def classify_rows(cells: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _bind(rows: DataFrame, columns) -> DataFrame:
+def bind_columns(rows: DataFrame, columns, date_formats: tuple[str, ...] = DATE_FORMATS) -> DataFrame:
+    """Typed columns from the cells by position, after file_name and sheet_row."""
     cells = F.col("cells")
     return rows.select(
         "file_name",
         F.col("sheet_row").cast("int").alias("sheet_row"),
-        *[_typed(F.get(cells, i), t).alias(name) for i, (name, t) in enumerate(columns)],
+        *[_typed(F.get(cells, i), t, date_formats).alias(name) for i, (name, t) in enumerate(columns)],
     )
 
 
@@ -166,7 +167,7 @@ def ingest_exports(cells: DataFrame, kind: str) -> DataFrame:
     prefix = EXPORT_KINDS[kind][0]
     mine = cells.filter(F.col("file_name").startswith(prefix))
     rows = classify_rows(mine, file_headers(mine))
-    return _bind(rows.filter(F.col("accepted") & F.col("is_data")), columns)
+    return bind_columns(rows.filter(F.col("accepted") & F.col("is_data")), columns)
 
 
 def ingest_shift_exports(cells: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ SHIFT_LOG = "shift_log"
 ROSTER = "roster"
 PROGRAM_DIRECTORY = "program_directory"
 EXPORT_CELLS = "export_cells"
+EXPORT_WORKBOOKS = "export_workbooks"
 AUDIT_RUNS = "audit_runs"
 
 # Columns of the shift log that the compliance reports read.

@@ -88,7 +88,7 @@ def run_incremental_weekly_reports(
             .parquet(store_dir)
         )
         store = (
-            spark.read.schema(StructType(schema.fields).add("store_week", "date").add("batch_id", "int"))
+            spark.read.schema(StructType([*schema.fields]).add("store_week", "date").add("batch_id", "integer"))
             .parquet(store_dir)
             .filter(F.col("store_week").isin(weeks) & (F.col("batch_id") <= batch_id))
             .drop("store_week", "batch_id")

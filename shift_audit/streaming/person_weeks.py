@@ -73,7 +73,7 @@ def run_person_week_lists(
             states.unpersist()
 
     def refresh(states: DataFrame, weeks: list[date], batch_id: int) -> None:
-        stored_schema = StructType(states.schema.fields).add("store_week", "date").add("version", "int")
+        stored_schema = StructType([*states.schema.fields]).add("store_week", "date").add("version", "integer")
         if batch_id > 0:
             latest = (
                 spark.read.schema("week_start date, version int")

@@ -3,13 +3,14 @@
 import os
 from datetime import date
 
+import pytest
 from edge_fixture import edge_tables
 from pyspark.sql import functions as F
 
 from shift_audit.operators.coverage import days_worked_per_week
-from shift_audit.plans.reports import WEEKLY_COLUMNS, weekly_report_backfill
+from shift_audit.plans.reports import weekly_report_backfill
 from shift_audit.sources import snapshot
-from shift_audit.streaming import incremental, shift_stream
+from shift_audit.streaming import incremental, person_weeks, shift_stream
 
 
 def _arrivals(spark, landing, parts):
@@ -52,19 +53,23 @@ def test_coverage_stream_matches_batch(spark, scratch_dir):
     assert got == expected
 
 
-def test_incremental_lists_equal_backfill(spark, scratch_dir):
+@pytest.mark.parametrize(
+    "run", [incremental.run_incremental_weekly_reports, person_weeks.run_person_week_lists]
+)
+def test_kept_lists_equal_backfill(spark, scratch_dir, run):
+    """Entries before and after the kept weeks change nothing; a week without entries has its list."""
     shifts, roster, directory = edge_tables(spark)
     shifts = shifts.withColumn("logged_ts", F.col("start_ts"))
+    weeks = [date(2024, 1, 7), date(2024, 1, 14), date(2024, 1, 28), date(2024, 2, 4)]
     landing, ckpt, out = (os.path.join(scratch_dir, p) for p in ("landing", "ckpt", "out"))
-    for part in (shifts.filter("row_id % 2 = 0"), shifts.filter("row_id % 2 = 1")):
-        _arrivals(spark, landing, [part])
-        incremental.run_incremental_weekly_reports(spark, landing, shifts.schema, roster, directory, ckpt, out)
-    got = sorted(tuple(r) for r in incremental.read_weekly_lists(spark, out).collect())
-    weeks = sorted({r.w for r in shifts.select(F.date_sub(F.to_date("start_ts"), F.dayofweek("start_ts") - 1).alias("w")).collect()})
-    expected = sorted(
-        tuple(r) for r in weekly_report_backfill(shifts, roster, directory, weeks).select("week_start", *WEEKLY_COLUMNS).collect()
-    )
+    for part in ("row_id % 3 = 0", "row_id % 3 = 1", "row_id % 3 = 2 and row_id < 9", "row_id % 3 = 2 and row_id >= 9"):
+        _arrivals(spark, landing, [shifts.filter(part)])
+        run(spark, landing, shifts.schema, roster, directory, weeks, ckpt, out)
+    run(spark, landing, shifts.schema, roster, directory, weeks, ckpt, out)
+    got = sorted(map(repr, incremental.read_weekly_lists(spark, out).collect()))
+    expected = sorted(map(repr, weekly_report_backfill(shifts, roster, directory, weeks).collect()))
     assert got == expected
+    assert any("2024, 2, 4" in row for row in got)
 
 
 def test_snapshot_consumes_each_file_once(spark, scratch_dir):

@@ -10,7 +10,7 @@ NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 
 
-def _workbook(sheet_xml: str, strings: list[str]) -> bytes:
+def _workbook(sheet_xml: str, strings: list[str], date_style: bool = False) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("xl/workbook.xml", f'<workbook {NS} {RNS}><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
@@ -20,6 +20,8 @@ def _workbook(sheet_xml: str, strings: list[str]) -> bytes:
             '<Relationship Id="rId7" Type="worksheet" Target="worksheets/first.xml"/></Relationships>',
         )
         z.writestr("xl/sharedStrings.xml", f"<sst {NS}>" + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>")
+        if date_style:
+            z.writestr("xl/styles.xml", f'<styleSheet {NS}><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>')
         z.writestr("xl/worksheets/first.xml", f"<worksheet {NS}>{sheet_xml}</worksheet>")
     return buf.getvalue()
 
