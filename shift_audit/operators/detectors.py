@@ -30,6 +30,7 @@ from shift_audit.functions.text import (
 )
 from shift_audit.operators.coverage import days_worked
 from shift_audit.policy import Policy
+from shift_audit.sources.tables import START_WEEK
 
 # Finding kinds, in the order a weekly identity consults them.
 RESQ = "resq"
@@ -56,11 +57,14 @@ def shifts_in_weeks(shifts: DataFrame, week_starts: list[date], policy: Policy)
     """Keep shifts whose start lies in one of the weeks and tag them.
 
     A shift belongs to the week of its start, from Sunday 00:00 up to the
-    policy's last start time. The outer bounds are literals on the raw
-    ``start_ts``, so Parquet row groups outside every week are skipped.
+    policy's last start time. A log stored by start week is read for these
+    weeks only (see ``sources.sinks.store_shifts_by_week``); any other log is
+    read whole, since Parquet statistics do not prune timestamps without zone.
     """
     if not week_starts:
         raise ValueError("at least one week is required")
+    if START_WEEK in shifts.columns:
+        shifts = shifts.filter(F.col(START_WEEK).isin(list(week_starts))).drop(START_WEEK)
     offset = policy.last_start_offset
     lo = datetime.combine(min(week_starts), datetime.min.time())
     hi = datetime.combine(max(week_starts), datetime.min.time()) + offset

@@ -14,7 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shift_audit.functions.calendar import week_start_of
 from shift_audit.sources.exports import export_date, ingest_exports, rejected_files
+from shift_audit.sources.tables import SHIFT_LOG, START_WEEK, table_path
 
 
 def period_path(root: str, table: str, key: str, value: date | str) -> str:
@@ -60,6 +62,20 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> No
     )
 
 
+def store_shifts_by_week(shifts: DataFrame, data_dir: str) -> None:
+    """Write the shift log of ``data_dir`` partitioned by the Sunday of each start's week.
+
+    Reports over such a log read the folders of their weeks only. Entries without
+    a start have a folder of their own. An existing log is never overwritten.
+    """
+    (
+        shifts.withColumn(START_WEEK, week_start_of("start_ts"))
+        .hint("rebalance", START_WEEK)
+        .write.partitionBy(START_WEEK)
+        .parquet(table_path(data_dir, SHIFT_LOG))
+    )
+
+
 def load_exports(cells: DataFrame, kind: str, root: str) -> None:
     """Ingest export cells into ``<root>/<kind>`` by export date and file.
 

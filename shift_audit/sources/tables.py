@@ -44,6 +44,10 @@ ROSTER_REPORT_COLUMNS = (
 )
 
 
+# Partition column of a shift log stored by the week of each start.
+START_WEEK = "start_week"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
@@ -56,7 +60,9 @@ def read_table(
 
 
 def read_shifts(spark: SparkSession, data_dir: str, columns=SHIFT_REPORT_COLUMNS) -> DataFrame:
-    return read_table(spark, data_dir, SHIFT_LOG, columns)
+    """The shift log's columns, and its partition column if it is stored by start week."""
+    log = read_table(spark, data_dir, SHIFT_LOG)
+    return log.select(*columns, *[c for c in log.columns if c == START_WEEK])
 
 
 def read_roster(spark: SparkSession, data_dir: str, columns=ROSTER_REPORT_COLUMNS) -> DataFrame:
