@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Bands of one MinHash each find a pair at similarity 0.8 with probability 1 - 0.2 ** 4 = 0.998.
 BANDS = 4
+# Contents of one band that are compared in one block.
+TILE_ROWS = 2_000
 # Repeated paragraphs in a row are reported from this many words on.
 LEAST_WORDS = 20
 # Text without sentence ends is cut after about one word in this many.
@@ -92,15 +94,79 @@ def _shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if not len(words.start):
             continue
         hashes = hash_ranges(words.data, words.start, words.end)
-        first, text = _paragraphs(words, hashes)
+        first, _ = _paragraphs(words, hashes)
         own = hash_ranges(words.data, words.start[first[:-1]], words.end[first[1:] - 1]).view(np.int64)
-        asked = batch.column("contents").to_pylist()
-        rows = [k for k, (t, c) in enumerate(zip(text.tolist(), own.tolist())) if c in asked[t]]
-        sets = []
-        for k in rows:
-            found, _ = _shingles(hashes, first[k : k + 2])
-            sets.append(np.unique(found).view(np.int64))
-        yield pa.record_batch([pa.array(own[rows]), pa.array(sets, pa.list_(pa.int64()))], ["content", "shingles"])
+        asked = np.isin(own, batch.column("contents").flatten().to_numpy())
+        found, at = _shingles(hashes, first)
+        owner = np.repeat(np.arange(len(own)), np.diff(np.append(at, len(found))))
+        found, owner = found[asked[owner]].view(np.int64), owner[asked[owner]]
+        order = np.lexsort((found, owner))
+        found, owner = found[order], owner[order]
+        new = np.append(True, (found[1:] != found[:-1]) | (owner[1:] != owner[:-1]))[: len(found)]
+        ends = np.cumsum(np.bincount(owner[new], minlength=len(own))[asked])
+        sets = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found[new]))
+        yield pa.record_batch([pa.array(own[asked]), sets], ["content", "shingles"])
+
+
+def _similar_rows(
+    group: np.ndarray, shingles: np.ndarray, first: np.ndarray, similarity: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that connect what all similar pairs within a group connect.
+
+    ``group`` is sorted; row ``i`` has the distinct shingles ``first[i]`` to ``first[i + 1]``.
+    Each step takes one row of every group, one that is linked already if there is any, and
+    compares it with all rows that are not linked yet. So a row is left out of a
+    comparison only if it is known to be in the same component, or in one that is complete.
+    """
+    size = np.diff(first)
+    _, codes = np.unique(shingles, return_inverse=True)
+    groups = np.cumsum(np.append(False, group[1:] != group[:-1]))
+    linked = np.zeros(len(group), bool)
+    live = np.arange(len(group))
+    while len(live):
+        live = live[np.argsort(2 * groups[live] + ~linked[live], kind="stable")]
+        head = np.append(True, groups[live[1:]] != groups[live[:-1]])
+        taken = live[head]
+        rest = ~head & ~linked[live]
+        other, one = live[rest], taken[np.cumsum(head) - 1][rest]
+        if not len(other):
+            return
+        # Groups may share shingles, so each is compared by sorted pairs of group and shingle.
+        keys = np.sort(np.repeat(groups[taken], size[taken]) * len(codes) + codes[spread(first[taken], size[taken])])
+        asked = np.repeat(groups[other], size[other]) * len(codes) + codes[spread(first[other], size[other])]
+        same = keys[np.minimum(np.searchsorted(keys, asked), len(keys) - 1)] == asked
+        common = np.add.reduceat(same.astype(np.int64), np.cumsum(size[other]) - size[other])
+        near = common >= similarity * (size[one] + size[other] - common)
+        linked[other[near]] = True
+        yield one[near], other[near]
+        waiting = np.bincount(groups[other[~near]], minlength=groups[-1] + 1) > 0
+        live = live[~head]
+        live = live[waiting[groups[live]]]
+
+
+def _link_batches(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Links within each ``tile``; rows arrive sorted by it, and a tile may span batches."""
+
+    def links(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if rows.num_rows:
+            content = rows["content"].to_numpy()
+            sets = rows["shingles"].combine_chunks()
+            first = np.append(0, np.cumsum(sets.value_lengths().to_numpy()))
+            for a, b in _similar_rows(rows["tile"].to_numpy(), sets.flatten().to_numpy(), first, similarity):
+                yield pa.record_batch([pa.array(content[a]), pa.array(content[b])], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        tile = batch.column("tile").to_numpy()
+        last = int(np.searchsorted(tile, tile[-1]))
+        if last or (held and held[-1].column("tile")[-1].as_py() != tile[0]):
+            yield from links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from links(pa.Table.from_batches(held))
 
 
 def paragraphs(docs: DataFrame, bands: int = BANDS) -> DataFrame:
@@ -111,26 +177,36 @@ def paragraphs(docs: DataFrame, bands: int = BANDS) -> DataFrame:
     )
 
 
-def similar_contents(docs: DataFrame, parts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between different paragraph contents whose shingles are similar enough.
+def similar_contents(
+    docs: DataFrame, parts: DataFrame, similarity: float = SIMILARITY, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Links (a, b) that connect all paragraph contents which share a band and are similar enough.
 
-    Within a band every content is compared with the band's smallest and largest,
-    which keeps the pairs in proportion to the paragraphs. Contents that share a
-    shingle without being similar to either meet again in other bands.
+    All contents of a band are compared with each other. A band of more than
+    ``tile_rows`` is dealt into blocks, and every two blocks meet in a tile of their
+    own, so that its pairs are spread over tasks. Bands with the same contents
+    are compared once.
     """
     distinct = parts.select("content", "bands").dropDuplicates(["content"])
-    band = Window.partitionBy("least")
-    pairs = saved(
-        distinct.select("content", F.explode("bands").alias("least"))
-        .select("content", F.min("content").over(band).alias("low"), F.max("content").over(band).alias("high"))
-        .filter("low < high")
-        .select("content", F.explode(F.array("low", "high")).alias("other"))
-        .filter("content != other")
-        .distinct(),
-        "similar-candidates",
+    members = saved(distinct.select("content", F.explode(F.array_distinct("bands")).alias("least")), "band-members")
+    crowds = (
+        members.groupBy("least")
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content")).alias("contents"))
+        .filter("n > 1")
+        .groupBy("n", "contents")
+        .agg(F.min("least").alias("least"))
+        .select("least", F.ceil(F.col("n") / tile_rows).cast("int").alias("blocks"))
+    )
+    block = F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: (k != F.col("block")) | (F.col("blocks") == 1))
+    tiles = saved(
+        members.join(crowds, "least")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(others))
+        .select("content", F.xxhash64("least", F.least("block", "other"), F.greatest("block", "other")).alias("tile")),
+        "band-tiles",
     )
-    met = pairs.select("content").union(pairs.select("other")).distinct()
-    places = parts.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(met, "content")
+    places = parts.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(tiles.select("content").distinct(), "content")
     wanted = places.groupBy("doc_id").agg(F.collect_set("content").alias("contents"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(wanted, "doc_id")
     shingles = saved(
@@ -139,13 +215,12 @@ def similar_contents(docs: DataFrame, parts: DataFrame, similarity: float = SIMI
         .dropDuplicates(["content"]),
         "paragraph-shingles",
     )
-    other = shingles.select(F.col("content").alias("other"), F.col("shingles").alias("other_shingles"))
-    common = F.size(F.array_intersect("shingles", "other_shingles"))
     return (
-        pairs.join(shingles, "content")
-        .join(other, "other")
-        .filter(common >= similarity * (F.size("shingles") + F.size("other_shingles") - common))
-        .select(F.col("content").alias("a"), F.col("other").alias("b"))
+        tiles.join(shingles, "content")
+        .select("tile", "content", "shingles")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(_link_batches, similarity=similarity), "a long, b long")
     )
 
 

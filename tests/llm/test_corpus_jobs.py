@@ -206,6 +206,35 @@ def test_shared_passages(spark, docs, no_docs):
     assert passage_dedup.shared_passages(no_docs).count() == 0
 
 
+def test_all_similar_paragraphs_of_a_band_are_linked(spark):
+    # One long sentence per text: 12 families of near copies that all begin alike.
+    rows = []
+    for family in range(12):
+        words = (prose(70, 12) + " " + prose(700 + family, 48)).replace(".", "").split()
+        for copy in range(4):
+            edited = [*words[: 20 + 8 * copy], f"new{copy}", *words[21 + 8 * copy :]]
+            rows.append((4 * family + copy, " ".join(edited) + "."))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    # One band that holds every content, in one tile and in many.
+    parts = passage_dedup.paragraphs(texts).withColumn("bands", passage_dedup.F.expr("array(1L)")).cache()
+    shingles = {}
+    for r in parts.join(texts, "doc_id").collect():
+        words = r["text"].lower().split()[r["first_word"] : r["first_word"] + r["n_words"]]
+        shingles[r["content"]] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+    def groups(links):
+        group = {c: c for c in shingles}
+        for a, b in links:
+            group = {c: group[a] if g == group[b] else g for c, g in group.items()}
+        return {frozenset(c for c in group if group[c] == g) for g in group.values()}
+
+    similar = [(a, b) for a in shingles for b in shingles if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    assert len(groups(similar)) < len(shingles)
+    for tile_rows in (1000, 5):
+        links = [tuple(r) for r in passage_dedup.similar_contents(texts, parts, tile_rows=tile_rows).collect()]
+        assert groups(links) == groups(similar)
+
+
 def test_sampled_pieces_are_lossless_and_reproducible(docs, no_docs):
     file = tokenizer_file("piece_bpe_32k.model")
     from sentencepiece import SentencePieceProcessor
