@@ -1,8 +1,9 @@
 """Passages that documents share, found by MinHash over short paragraphs.
 
 Shared passages seldom fill a paragraph of the layout, so texts are cut at
-sentence ends into small paragraphs whose limits depend on the words around
-them only: a passage is cut alike wherever it stands. Paragraphs with the same
+sentence ends, and far from these at the least word hashes, into small paragraphs
+whose limits depend on the words around them only: a passage is cut alike
+wherever it stands. Paragraphs with the same
 words are collapsed first. The distinct ones are banded by MinHash, those that
 collide are compared by the exact Jaccard similarity of their five-word
 shingles, and components of similar ones are the clusters that are reported.
@@ -30,16 +31,27 @@ BANDS = 4
 TILE_ROWS = 2_000
 # Repeated paragraphs in a row are reported from this many words on.
 LEAST_WORDS = 20
-# Text without sentence ends is cut after about one word in this many.
-CUT_EVERY = 32
+# Where no sentence ends within STOP_WORDS words, text is cut after each word whose hash is
+# the least within LEAST_WITHIN words to both sides, about every seventh.
+STOP_WORDS = 8
+LEAST_WITHIN = 3
 
 
 def _paragraphs(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First word of each paragraph, and one more at the end; and the text that each belongs to."""
     last = words.data[words.end - 1] if len(words.end) else np.zeros(0, np.uint8)
-    stop = (last == ord(".")) | (last == ord("!")) | (last == ord("?")) | (hashes % np.uint64(CUT_EVERY) == 0)
+    stop = (last == ord(".")) | (last == ord("!")) | (last == ord("?"))
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    least = ~stop
+    for k in range(1, STOP_WORDS + 1):
+        together = text[k:] == text[:-k]
+        least[k:] &= ~(together & stop[:-k])
+        least[:-k] &= ~(together & stop[k:])
+        if k <= LEAST_WITHIN:
+            least[k:] &= ~together | (hashes[k:] < hashes[:-k])
+            least[:-k] &= ~together | (hashes[:-k] <= hashes[k:])
     begins = np.zeros(len(hashes) + 1, bool)
-    begins[1:] = stop
+    begins[1:] = stop | least
     begins[words.first] = True
     at = np.flatnonzero(begins)
     # A sentence shorter than a shingle belongs to the one before it.

@@ -235,6 +235,16 @@ def test_all_similar_paragraphs_of_a_band_are_linked(spark):
         assert groups(links) == groups(similar)
 
 
+def test_passages_without_sentence_ends_are_found(spark):
+    rows = []
+    for k in range(40):
+        passage = prose(2000 + k, 50)
+        rows += [(100 * j + k, " ".join([prose(3000 + 100 * j + k, 60), passage, prose(4000 + 100 * j + k, 60)])) for j in (0, 1)]
+    texts = spark.createDataFrame([(i, text.replace(".", "")) for i, text in rows], "doc_id long, text string")
+    got = {(r["doc_id"], r["source_id"]) for r in passage_dedup.shared_passages(texts).collect()}
+    assert got == {(i, i % 100) for i, _ in rows}
+
+
 def test_sampled_pieces_are_lossless_and_reproducible(docs, no_docs):
     file = tokenizer_file("piece_bpe_32k.model")
     from sentencepiece import SentencePieceProcessor
