@@ -243,31 +243,37 @@ def shared_passages(
 
     Columns: doc_id, first_word, n_words, source_id (the smallest doc_id that has
     any of its paragraphs) and kept, true where the passage stands for the first
-    time and stays. Neighbouring repeated paragraphs form one passage, reported
-    from ``least_words`` words on, so that stock phrases and licence lines are
-    left alone. Null, empty and blank texts and rows with a null doc_id have no
-    passages. Rows that repeat a doc_id count as one document. Other columns are
-    not read.
+    time and stays. Each paragraph stays at its first place, by doc_id and then
+    by its place in the text, and goes everywhere else. Repeated paragraphs in a row
+    are reported from ``least_words`` words on, so that stock phrases and licence
+    lines are left alone; neighbours with the same decision form one passage.
+    Null, empty and blank texts and rows with a null doc_id have no passages. Rows
+    that repeat a doc_id count as one document. Other columns are not read.
     """
     docs = docs.filter("doc_id is not null and text is not null")
     parts = saved(paragraphs(docs, bands), "paragraphs")
     clusters = connected_components(similar_contents(docs, parts, similarity)).withColumnRenamed("node", "content")
-    counts = parts.groupBy("content").agg(F.count("*").alias("n"), F.min("doc_id").alias("source_id"))
+    place = F.struct("doc_id", "paragraph")
+    counts = parts.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("source"))
     named = counts.join(clusters, "content", "left").withColumn("component", F.coalesce("component", "content"))
-    alike = named.groupBy("component").agg(F.sum("n").alias("n"), F.min("source_id").alias("source_id")).filter("n > 1")
-    repeated = saved(named.select("content", "component").join(alike, "component").select("content", "source_id"), "repeated")
+    alike = named.groupBy("component").agg(F.sum("n").alias("n"), F.min("source").alias("source")).filter("n > 1")
+    repeated = saved(named.select("content", "component").join(alike, "component").select("content", "source"), "repeated")
     in_doc = Window.partitionBy("doc_id").orderBy("paragraph")
+    alike_in_doc = Window.partitionBy("doc_id", "kept").orderBy("paragraph")
     return (
         parts.select("doc_id", "paragraph", "first_word", "n_words", "content")
         .join(repeated, "content")
         .distinct()
-        .withColumn("passage", F.col("paragraph") - F.row_number().over(in_doc))
-        .groupBy("doc_id", "passage")
+        .withColumn("kept", place == F.col("source"))
+        .withColumn("row", F.col("paragraph") - F.row_number().over(in_doc))
+        .withColumn("row_words", F.sum("n_words").over(Window.partitionBy("doc_id", "row")))
+        .filter(F.col("row_words") >= least_words)
+        .withColumn("passage", F.col("paragraph") - F.row_number().over(alike_in_doc))
+        .groupBy("doc_id", "kept", "passage")
         .agg(
             F.min("first_word").alias("first_word"),
             F.sum("n_words").alias("n_words"),
-            F.min("source_id").alias("source_id"),
+            F.min("source.doc_id").alias("source_id"),
         )
-        .filter(F.col("n_words") >= least_words)
-        .select("doc_id", "first_word", "n_words", "source_id", (F.col("doc_id") == F.col("source_id")).alias("kept"))
+        .select("doc_id", "first_word", "n_words", "source_id", "kept")
     )

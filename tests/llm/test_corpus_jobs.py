@@ -245,6 +245,20 @@ def test_passages_without_sentence_ends_are_found(spark):
     assert got == {(i, i % 100) for i, _ in rows}
 
 
+def test_one_copy_of_each_passage_stays(spark):
+    p, q, r = (" ".join(prose(k, 24).replace(".", "").split()[:14]) + "." for k in (61, 62, 63))
+    p, q, r = (f"{x} {x.replace(' ', ' so ', 1)}" for x in (p, q, r))
+    texts = {1: p, 2: f"{p} {q}", 3: q, 4: f"{r} {prose(64, 40)}. {r}"}
+    rows = passage_dedup.shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    stays = {i: text.split() for i, text in texts.items()}
+    for row in rows:
+        if not row["kept"]:
+            stays[row["doc_id"]][row["first_word"] : row["first_word"] + row["n_words"]] = [""] * row["n_words"]
+    left = " ".join(" ".join(words) for words in stays.values())
+    for text in (p, q, r):
+        assert left.count(text[: text.index(".") + 1]) == 1
+
+
 def test_sampled_pieces_are_lossless_and_reproducible(docs, no_docs):
     file = tokenizer_file("piece_bpe_32k.model")
     from sentencepiece import SentencePieceProcessor
