@@ -1,102 +1,83 @@
-"""Repeated runs of lines, found by winnowing and cut from all but their first place.
-
-Every run of ``RUN_LINES`` lines is hashed. Of each ``WINDOW`` neighbouring hashes
-the smallest is selected as a fingerprint (winnowing), so any longer run that
-occurs twice has a fingerprint in common, wherever it lies. Each fingerprint is
-compared with its first occurrence in the corpus, and the match is extended in
-both directions up to the next fingerprint, which extends its own. Only
-DataFrame functions are used.
+"""Repeated lines, cut from all but their first place.
+
+Every line long enough to matter is a fingerprint of its own. A short line, such
+as a closing bracket, is no reason to cut; it goes only together with a neighbour,
+so each two neighbouring lines of which one is short form a fingerprint too. No
+fingerprint is left out, and so every repeated line of some length and every
+repeated run of two lines or more is found, in whatever company it stands.
+Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shift_audit.session import saved
 
-# Shorter runs are left alone; from RUN_LINES + WINDOW - 1 lines on, every repeated run is found.
-RUN_LINES = 2
-WINDOW = 2
-
+# A single repeated line of fewer characters is left alone.
+LEAST_CHARS = 12
 
-def _equal_at_start(a: Column, b: Column) -> Column:
-    """Number of elements that two arrays have in common before they differ."""
-    same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-    differ = F.array_position(same, F.lit(False))
-    return F.when(differ > 0, differ - 1).otherwise(F.size(same)).cast("int")
 
+def line_fingerprints(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """(doc_id, line, run, hash) of single lines (run 1) and of neighbours of which one is short (run 2).
 
-def line_fingerprints(docs: DataFrame, run: int = RUN_LINES, window: int = WINDOW) -> DataFrame:
-    """(doc_id, line, hash, before, after) of the selected runs of ``run`` lines.
-
-    ``line`` is where the run begins, counting lines that are not blank from 0;
-    ``before`` and ``after`` are the hashes of up to ``window`` lines around it,
-    nearest first.
+    ``line`` is where the run begins, counting lines that are not blank from 0.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    hashed = docs.select("doc_id", F.transform(lines, lambda line: F.xxhash64(F.trim(line))).alias("lines")).filter(
-        F.size("lines") >= run
+    texts = F.filter(F.transform(F.split("text", "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    marked = F.transform(
+        texts, lambda line: F.struct(F.xxhash64(line).alias("hash"), (F.length(line) >= least_chars).alias("long"))
     )
-    starts = F.sequence(F.lit(0), F.size("lines") - run)
-    hashed = hashed.withColumn("runs", F.transform(starts, lambda k: F.xxhash64(F.slice("lines", k + 1, run))))
-
-    def least(k: Column) -> Column:
-        part = F.slice("runs", k + 1, window)
-        return (k + F.array_position(part, F.array_min(part)) - 1).cast("int")
-
-    windows = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("runs") - window))
-    selected = hashed.withColumn("line", F.explode(F.array_distinct(F.transform(windows, least))))
-    start = F.greatest(F.lit(0), F.col("line") - window)
-    return selected.select(
-        "doc_id",
-        "line",
-        F.get("runs", F.col("line")).alias("hash"),
-        F.reverse(F.slice("lines", start + 1, F.col("line") - start)).alias("before"),
-        F.slice("lines", F.col("line") + run + 1, window).alias("after"),
+    lines = docs.select("doc_id", marked.alias("lines"))
+    single = F.transform(
+        "lines", lambda x, k: F.struct(k.alias("line"), F.lit(1).alias("run"), x["hash"].alias("hash"), x["long"].alias("used"))
+    )
+    rest = F.greatest(F.size("lines") - 1, F.lit(0))
+    both = F.zip_with(
+        F.slice("lines", 1, rest),
+        F.slice("lines", 2, rest),
+        lambda x, y: F.struct(F.xxhash64(x["hash"], y["hash"]).alias("hash"), (~(x["long"] & y["long"])).alias("used")),
+    )
+    double = F.transform(
+        both, lambda x, k: F.struct(k.alias("line"), F.lit(2).alias("run"), x["hash"].alias("hash"), x["used"].alias("used"))
     )
+    found = F.filter(F.concat(single, double), lambda x: x["used"])
+    return lines.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.line", "found.run", "found.hash")
 
 
-def repeated_lines(docs: DataFrame, run: int = RUN_LINES, window: int = WINDOW) -> DataFrame:
-    """(doc_id, lines): the lines of each document that repeat a run seen before.
+def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """(doc_id, lines): the lines of each document that were seen before.
 
     A place comes before another if its doc_id is smaller, then its line.
     """
-    marks = saved(line_fingerprints(docs, run, window), "line-fingerprints")
+    marks = saved(line_fingerprints(docs, least_chars), "line-fingerprints")
     place = F.struct("doc_id", "line")
     first = saved(
-        marks.groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "line", "before", "after")).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .select("hash", "first"),
+        marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").select("hash", "first"),
         "first-fingerprints",
     )
-    begins = F.col("line") - _equal_at_start(F.col("before"), F.col("first.before"))
-    ends = F.col("line") + run - 1 + _equal_at_start(F.col("after"), F.col("first.after"))
-    later = marks.join(first, "hash").filter(place != F.struct("first.doc_id", "first.line"))
     return (
-        later.select("doc_id", begins.alias("begins"), ends.alias("ends"))
-        .select("doc_id", F.explode(F.sequence("begins", "ends")).alias("line"))
+        marks.join(first, "hash")
+        .filter(place != F.col("first"))
+        .select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("run") - 1)).alias("line"))
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("lines"))
     )
 
 
-def drop_repeated_lines(docs: DataFrame, run: int = RUN_LINES, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the runs of lines that occur earlier, and ``removed_lines``.
+def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """``docs`` without the lines that occur earlier, and ``removed_lines``.
 
-    Lines are compared without white space at their ends; blank lines neither
+    Lines are compared without spaces at their ends; blank lines neither
     break a run nor belong to one, and are dropped from a text that loses lines.
-    A run that was seen before is found if it has ``run + window - 1`` lines or
-    more; of those with ``run`` lines, some are. Up to ``window - 1`` lines at the
-    ends of a run stay where its fingerprint first occurred in other company.
-    A document left without a line keeps an empty text. Null, empty and one-line texts, and
-    rows with a null doc_id, stay as they are. Rows that repeat a doc_id count as
-    one document and lose the same lines. All columns of ``docs`` are returned, a
-    ``removed_lines`` of its own replaced.
+    A line of fewer than ``least_chars`` characters goes only if a neighbour is
+    repeated with it. A document left without a line keeps an empty text. Null
+    and empty texts, and rows with a null doc_id, stay as they are. Rows that
+    repeat a doc_id count as one document and lose the same lines. All columns of
+    ``docs`` are returned, a ``removed_lines`` of its own replaced.
     """
     texts = docs.select("doc_id", F.col("text").cast("string")).filter("doc_id is not null and text is not null")
-    cuts = repeated_lines(texts, run, window).withColumnsRenamed({"doc_id": "_doc_id", "lines": "_lines"})
+    cuts = repeated_lines(texts, least_chars).withColumnsRenamed({"doc_id": "_doc_id", "lines": "_lines"})
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
     shorter = F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")

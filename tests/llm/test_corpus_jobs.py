@@ -193,6 +193,16 @@ def test_repeated_lines(spark, docs, no_docs):
     assert "Python" not in line_dedup.drop_repeated_lines(rows)._jdf.queryExecution().toString()
 
 
+def test_single_repeated_lines_and_short_runs(spark):
+    line = "All of this line is repeated."
+    texts = {0: f"one\n{line}\ntwo\n}}", 1: f"three\n{line}\nfour\n}}", 2: line}
+    texts |= {10 + k: f"new {k}\na{k % 20}\nb{k % 20}\nend {k}" for k in range(40)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(rows).collect()}
+    assert (got[0], got[1], got[2]) == (texts[0], "three\nfour\n}", "")
+    assert all(got[10 + k] == (texts[10 + k] if k < 20 else f"new {k}\nend {k}") for k in range(40))
+
+
 def test_shared_passages(spark, docs, no_docs):
     passages = [prose(900 + k, 55 + 10 * k) for k in range(4)]
     rows = []
