@@ -139,16 +139,24 @@ def _lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Piece
 
 
 def _forward(source: np.ndarray, target: np.ndarray, weight: np.ndarray, level: np.ndarray, local: np.ndarray) -> np.ndarray:
-    """Summed weight of all ways to reach the place after each byte, places before it done first."""
-    reached = np.zeros(len(local) + 1)
+    """Summed weight of all ways to reach the place after each byte, places before it done first.
+
+    Weights and sums are logarithms, as those of a long unit are too small for a number.
+    """
+    reached = np.full(len(local) + 1, -np.inf)
     begins = np.append(local == 0, False)
-    order = np.argsort(level, kind="stable")
+    order = np.argsort(level * len(reached) + target, kind="stable")
     cuts = np.searchsorted(level[order], np.arange(int(level.max(initial=-1)) + 2))
     for low, high in zip(cuts[:-1], cuts[1:]):
+        if low == high:
+            continue
         edges = order[low:high]
-        value = np.where(begins[source[edges]], 1.0, reached[source[edges]]) * weight[edges]
-        places, which = np.unique(target[edges], return_inverse=True)
-        reached[places] = np.bincount(which, value, len(places))
+        value = np.where(begins[source[edges]], 0.0, reached[source[edges]]) + weight[edges]
+        places = target[edges]
+        heads = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+        ways = np.diff(np.append(heads, len(places)))
+        most = np.maximum.reduceat(value, heads)
+        reached[places[heads]] = most + np.log(np.add.reduceat(np.exp(value - np.repeat(most, ways)), heads))
     return reached
 
 
@@ -176,17 +184,18 @@ def encode_sampled(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[n
     source, target, found, level, local = _lattice(data, start[one_of], end[one_of], pieces)
     size = target - source
     by_bytes = found < 0
-    weight = pieces.weight[np.where(by_bytes, pieces.byte_ids[0], found)]
-    weight[by_bytes] = pieces.weight.min(where=pieces.weight > 1e-8, initial=1.0) ** size[by_bytes]
-    # Every way through a unit covers all its bytes, so a factor per byte changes no choice but keeps sums in range.
-    reached = _forward(source, target, weight * 16.0**size, level, local)
+    weight = np.log(pieces.weight[np.where(by_bytes, pieces.byte_ids[0], found)])
+    weight[by_bytes] = np.log(pieces.weight.min(where=pieces.weight > 1e-8, initial=1.0)) * size[by_bytes]
+    reached = _forward(source, target, weight, level, local)
     begins = np.append(local == 0, False)
-    share = np.where(begins[source], 1.0, reached[source]) * weight * 16.0**size / reached[target]
+    share = np.exp(np.where(begins[source], 0.0, reached[source]) + weight - reached[target])
+    # Whole numbers add up alike whatever else is in the batch.
+    share = np.rint(share * 2.0**32).astype(np.int64)
     order = np.argsort(target, kind="stable")
     source, target, found, share = source[order], target[order], found[order], share[order]
     first = np.searchsorted(target, np.arange(len(local) + 2))
     total = np.cumsum(share)
-    before = np.r_[0.0, total]
+    before = np.r_[0, total]
 
     distinct_end = np.cumsum(end[one_of] - start[one_of])
     place = distinct_end[which]
@@ -197,8 +206,8 @@ def encode_sampled(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[n
     chosen_place, chosen_edge = [], []
     while len(unit):
         low, high = first[place], first[place + 1]
-        draw = before[low] + _uniform(key[unit], place + behind[unit]) * (before[high] - before[low])
-        edge = np.clip(np.searchsorted(total, draw, "right"), low, high - 1)
+        draw = _uniform(key[unit], place + behind[unit]) * (before[high] - before[low])
+        edge = np.searchsorted(total, before[low] + draw.astype(np.int64), "right")
         place = source[edge]
         chosen_place.append(place + behind[unit] + offsets[text[unit]])
         chosen_edge.append(edge)

@@ -285,6 +285,29 @@ def test_sampled_pieces_are_lossless_and_reproducible(docs, no_docs):
     assert piece_sampling.sample_pieces(no_docs, file).count() == 0
 
 
+def test_long_runs_of_unknown_characters_change_no_other_text():
+    # A made-up model of the pieces " ", a, b, ab and all bytes, as rare as those of a real one.
+    spelled = [bytes([i]) for i in range(256)] + [b" ", b"a", b"b", b"ab"]
+    arcs = np.array([32, 97, 98, 2 * 256 + 98])
+    size = np.array([len(s) for s in spelled])
+    pieces = piece_sampling.Pieces(
+        arcs, np.array([1, 2, 3, 4]), np.array([-1, 256, 257, 258, 259]), np.full(260, 3e-5), np.arange(256),
+        np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(size) - size, size,
+    )
+    pieces.weight[259] = 9e-10
+    texts = ["\U0001f600" * 55 + "ab", *("ab" * k + " ab" for k in range(1, 60)), "\u6f22" * 300]
+
+    def ids(rows):
+        found, first = piece_sampling.encode_sampled(pa.array([texts[k] for k in rows]), np.array(rows), pieces)
+        return {k: found[a:b].tolist() for k, a, b in zip(rows, first, first[1:])}
+
+    whole = ids(range(len(texts)))
+    assert all(ids([k])[k] == found for k, found in whole.items())
+    assert all(b"".join(spelled[i] for i in found).decode() == " " + texts[k] for k, found in whole.items())
+    drawn = [i for k in range(1, 60) for i in whole[k]]
+    assert 0.4 < drawn.count(259) / (drawn.count(259) + drawn.count(257)) < 0.6
+
+
 def test_pieces_are_drawn_by_their_weights():
     pieces = piece_sampling.load_pieces(tokenizer_file("piece_bpe_32k.model"))
     n = 20_000
