@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shift_audit.llm.word_arrays import Words, hash_ranges, split_words, spread, text_slices
 
 SIMILARITY = 0.8
-# An item of fewer words could be met by chance.
+# An item of fewer words is matched exactly, as one edit would leave too little of it.
 LEAST_WORDS = 8
 ITEMS_PER_BLOCK = 5_000
 WALKS = 8
@@ -48,6 +48,14 @@ class _Items(NamedTuple):
     keys: list[tuple[np.ndarray, np.ndarray]]
 
 
+class _ShortItems(NamedTuple):
+    """Items of ``size`` words each, by the sorted hashes of their words in a row."""
+
+    size: int
+    keys: np.ndarray
+    numbers: np.ndarray
+
+
 def _walk(symbols: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """CGK mapping of each row of ``symbols``, whose last column is padding."""
     rows, at = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
@@ -65,8 +73,12 @@ def _sample_keys(mapped: np.ndarray, places: np.ndarray) -> np.ndarray:
     return key
 
 
-def _index_items(texts: list[str], similarity: float) -> list[_Items]:
-    """Items grouped by length, each group with its random walks and sampled keys."""
+def _row_hashes(words: Words, start: np.ndarray, size: int) -> np.ndarray:
+    return hash_ranges(words.data, words.start[start], words.end[start + size - 1])
+
+
+def _index_items(texts: list[str], similarity: float) -> list[_Items | _ShortItems]:
+    """Items grouped by length, each group of longer ones with its random walks and sampled keys."""
     words = split_words(pa.array(texts, pa.string()))
     hashes = hash_ranges(words.data, words.start, words.end)
     size = np.diff(words.first)
@@ -74,7 +86,13 @@ def _index_items(texts: list[str], similarity: float) -> list[_Items]:
     for i in np.flatnonzero(size >= LEAST_WORDS):
         groups.setdefault(int(np.log(size[i]) / np.log(1.25)), []).append(int(i))
     random = np.random.default_rng(7)
-    found = []
+    found: list[_Items | _ShortItems] = []
+    for length in range(1, LEAST_WORDS):
+        numbers = np.flatnonzero(size == length)
+        if len(numbers):
+            keys = _row_hashes(words, words.first[numbers], length)
+            order = np.argsort(keys, kind="stable")
+            found.append(_ShortItems(length, keys[order], numbers[order]))
     for numbers in groups.values():
         shortest = int(size[numbers].min())
         own = [hashes[words.first[i] : words.first[i + 1]] for i in numbers]
@@ -109,13 +127,14 @@ def _edits_inside(item: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray,
     return row.min(axis=1), row.argmin(axis=1)
 
 
-def _candidates(coded: np.ndarray, starts: np.ndarray, items: _Items) -> np.ndarray:
-    """Distinct (window start, item) pairs that share a sampled key."""
+def _candidates(coded: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: _Items) -> np.ndarray:
+    """Distinct (window start, item) pairs that share a sampled key; windows are padded from ``ends`` on."""
     found = [np.zeros((0, 2), np.int64)]
     for k in range(0, len(starts), _WINDOWS_AT_ONCE):
         part = starts[k : k + _WINDOWS_AT_ONCE]
-        windows = coded[part[:, None] + np.arange(items.size)]
-        windows = np.c_[windows, np.full(len(part), len(items.vocabulary) + 1)]
+        place = part[:, None] + np.arange(items.size + 1)
+        inside = place < ends[k : k + _WINDOWS_AT_ONCE, None]
+        windows = np.where(inside, coded[np.minimum(place, len(coded) - 1)], len(items.vocabulary) + 1)
         keys = iter(items.keys)
         for walk in range(WALKS):
             mapped = _walk(windows, items.moves[walk])
@@ -134,11 +153,11 @@ def _matches(words: Words, hashes: np.ndarray, items: _Items, similarity: float)
     coded = np.where(known, at, len(items.vocabulary))
     # A window within the allowed edits of an item has at least this many of the items' words.
     seen = np.r_[0, np.cumsum(known)]
-    starts = np.arange(max(0, len(coded) - items.size + 1))
-    starts = starts[seen[starts + items.size] - seen[starts] >= items.size - items.edits]
-    text = np.searchsorted(words.first, starts, "right") - 1
-    inside = starts + items.size <= words.first[text + 1]
-    pairs = _candidates(coded, starts[inside], items)
+    # At the end of a text it may be shorter than the items by as many words as edits are allowed.
+    starts = np.arange(len(coded))
+    ends = np.minimum(starts + items.size, np.repeat(words.first[1:], np.diff(words.first)))
+    near = seen[ends] - seen[starts] >= items.size - items.edits
+    pairs = _candidates(coded, starts[near], ends[near], items)
     # Neighbouring windows of one text and item are verified as one stretch.
     step = items.edits + 1
     text = np.searchsorted(words.first, pairs[:, 0], "right") - 1
@@ -163,10 +182,37 @@ def _matches(words: Words, hashes: np.ndarray, items: _Items, similarity: float)
         yield t, int(items.numbers[number]), w, e
 
 
-def _batch_matches(texts: pa.Array, groups: list[_Items], similarity: float) -> list[tuple[int, int, int, int]]:
+def _exact_matches(words: Words, items: _ShortItems) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, last word, 0) of the first place of each item in each text."""
+    starts = np.arange(len(words.start))
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    inside = starts + items.size <= words.first[text + 1]
+    starts, text = starts[inside], text[inside]
+    keys = _row_hashes(words, starts, items.size)
+    low, high = np.searchsorted(items.keys, keys), np.searchsorted(items.keys, keys, "right")
+    number = items.numbers[spread(low, high - low)]
+    text, last = (np.repeat(x, high - low) for x in (text, starts - words.first[text] + items.size))
+    pairs, at = np.unique(np.c_[text, number], axis=0, return_index=True)
+    for (t, i), w in zip(pairs.tolist(), last[at].tolist()):
+        yield t, i, w, 0
+
+
+def _batch_matches(
+    texts: pa.Array, groups: list[_Items | _ShortItems], similarity: float
+) -> list[tuple[int, int, int, int]]:
     words = split_words(texts)
+    if not len(words.start):
+        return []
     hashes = hash_ranges(words.data, words.start, words.end)
-    return [match for items in groups for match in _matches(words, hashes, items, similarity)]
+    return [
+        match
+        for items in groups
+        for match in (
+            _exact_matches(words, items)
+            if isinstance(items, _ShortItems)
+            else _matches(words, hashes, items, similarity)
+        )
+    ]
 
 
 def _item_blocks(benchmark: DataFrame, items_per_block: int) -> Iterator[list]:
@@ -185,8 +231,9 @@ def benchmark_matches(
     Columns: doc_id, item_id, first_word and last_word (about where the match
     lies, counted from 0), edits, similarity. Words are compared in lower case; a
     match needs at most (1 - similarity) edits per word of the item. Items with
-    fewer than eight words, and null texts on either side, match nothing. Repeated
-    rows are all reported; no documents or no items give no rows.
+    fewer than eight words match only where all their words stand in a row. Null
+    and blank texts on either side match nothing. Repeated rows are all reported;
+    no documents or no items give no rows.
     """
     schema = "doc_id long, item_id long, first_word long, last_word long, edits int, similarity double"
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

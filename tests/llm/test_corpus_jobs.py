@@ -178,11 +178,23 @@ def test_benchmark_items_found_with_edits(spark, docs, no_docs):
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i, _ in items}
     assert all(r["edits"] == 3 for r in got)
     assert {r["doc_id"] for r in decontamination.drop_contaminated(texts, benchmark).collect()} == {100 + i for i, _ in items}
-    assert decontamination.drop_contaminated(docs, benchmark).count() == docs.count()
+    # Item 92, "a b", stands in three of the odd texts.
+    assert decontamination.drop_contaminated(docs, benchmark).count() == docs.count() - 3
     assert decontamination.benchmark_matches(no_docs, benchmark).count() == 0
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_texts_and_short_items_are_matched(spark):
+    items = [(i, prose(300 + i, 10 + i)) for i in range(12)] + [(50, "Which vo tirano is it?")]
+    cut = [item.split() for _, item in items[:12]]
+    rows = [(i, " ".join(words[: i % 9 + 1] + words[i % 9 + 2 :])) for i, words in enumerate(cut)]
+    rows += [(50, "so which VO tirano\nis it? so"), (51, "which vo tirano it?"), (52, "which vo"), (53, "tirano is it?")]
+    texts, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["edits"]) for r in decontamination.benchmark_matches(texts, benchmark).collect()}
+    assert got == {(i, i, 1) for i in range(12)} | {(50, 50, 0)}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(texts, benchmark).collect()} == {51, 52, 53}
+
+
 def test_repeated_lines(spark, docs, no_docs):
     texts = {0: "A\nB\nC\nD", 1: "X\nB\nC\nD\nY", 2: "A\nB\nC\nD", 3: "A", 4: "P\nP\nP\nP", 5: None, 6: "B\n\nC \nD\nQ"}
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
