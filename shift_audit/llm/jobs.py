@@ -17,6 +17,7 @@ from shift_audit.llm import (
     simhash,
     token_shards,
     toxicity,
+    whitening,
 )
 from shift_audit.session import new_work_dir
 from shift_audit.sources.tables import read_table
@@ -84,3 +85,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that documents share, one row for each place."""
     return passage_dedup.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
