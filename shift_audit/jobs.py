@@ -322,9 +322,26 @@ def duplicate_shift_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return _analytics().duplicate_shift_members(read_table(spark, data_dir, SHIFT_LOG))
 
 
-def latest_shift_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each shift after resubmissions and corrections."""
-    return _analytics().latest_shift_versions(read_table(spark, data_dir, SHIFT_LOG))
+def missing_hours_risk(spark: SparkSession, data_dir: str, week_start: date | str = SPAN_LAST_WEEK) -> DataFrame:
+    """Chance that each trainee misses or under-logs a week, as known before it begins."""
+    from shift_audit.plans.risk import missing_hours_risk as estimate
+
+    shifts = read_shifts(spark, data_dir, ("email", "start_ts", "end_ts", "logged_ts"))
+    return estimate(shifts, read_roster(spark, data_dir), to_date(week_start))
+
+
+def latest_shift_versions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Current version of each shift, after merging the log into a stored table.
+
+    The table lies in ``store_dir``, by default a new folder in the shared checkpoint folder.
+    """
+    from shift_audit.plans.current_shifts import current_shifts, merge_shifts
+    from shift_audit.session import new_work_dir
+
+    columns = ("row_id", "email", "start_ts", "end_ts", "work_type", "in_violation", "updated_ts")
+    root = store_dir or new_work_dir(spark, "current-shifts")
+    merge_shifts(read_shifts(spark, data_dir, columns), root)
+    return current_shifts(spark, root)
 
 
 def shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -574,3 +591,16 @@ def roster_history_from_exports(spark: SparkSession, data_dir: str) -> DataFrame
     from shift_audit.plans.workbook_runs import newest_files, roster_history
 
     return roster_history(newest_files(read_table(spark, data_dir, EXPORT_WORKBOOKS)))
+
+
+def shift_log_from_exports(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One log from successive export workbooks, each shift with its trainee's roster line of that day.
+
+    The log is kept in ``store_dir``, by default a new folder in the shared checkpoint folder.
+    """
+    from shift_audit.plans.current_shifts import shift_log_from_exports as merged_log
+    from shift_audit.plans.workbook_runs import newest_files
+    from shift_audit.session import new_work_dir
+
+    files = newest_files(read_table(spark, data_dir, EXPORT_WORKBOOKS))
+    return merged_log(spark, files, store_dir or new_work_dir(spark, "exported-shifts"))

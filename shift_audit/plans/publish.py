@@ -15,9 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shift_audit.functions.calendar import history_date, previous_month, to_date
+from shift_audit.functions.calendar import history_date, month_week_starts, previous_month, previous_week, to_date
+from shift_audit.operators.detectors import shifts_in_weeks
 from shift_audit.operators.rollups import report_summary
 from shift_audit.plans import reports
+from shift_audit.policy import MONTHLY, WEEKLY, Policy
 from shift_audit.sources.sinks import period_path, read_period_table, write_period
 
 WEEKLY_DETAIL = "weekly_detail"
@@ -26,6 +28,9 @@ WEEKLY_HISTORY = "weekly_history"
 MONTHLY_DETAIL = "monthly_detail"
 MONTHLY_SUMMARY = "monthly_summary"
 MONTHLY_COUNTS = "monthly_program_counts"
+# What each run read, under its reporting date.
+CONSUMED_SHIFTS = "consumed_shifts"
+CONSUMED_ROSTER = "consumed_roster"
 
 
 def weekly_detail_path(root: str, as_of: date) -> str:
@@ -49,6 +54,19 @@ def _previous_run(spark: SparkSession, root: str, as_of: date) -> date | None:
     return max(earlier) if earlier else None
 
 
+def _keep_inputs(
+    shifts: DataFrame, roster: DataFrame, weeks: list[date], policy: Policy, root: str, as_of: date
+) -> tuple[DataFrame, DataFrame]:
+    """Store the roster and the shifts of the report's weeks, and return them as stored."""
+    spark = shifts.sparkSession
+    used = shifts_in_weeks(shifts, weeks, policy).drop("week_start", "period")
+    stored = []
+    for rows, table in ((used, CONSUMED_SHIFTS), (roster, CONSUMED_ROSTER)):
+        path = write_period(rows, root, f"{policy.name}_{table}", "as_of", as_of)
+        stored.append(spark.read.schema(rows.schema).parquet(path))
+    return stored[0], stored[1]
+
+
 def publish_weekly_report(
     spark: SparkSession,
     shifts: DataFrame,
@@ -59,9 +77,15 @@ def publish_weekly_report(
     marker: str | None = reports.ACCREDITED_MARKER,
     excluded_emails: list[str] | None = None,
     allowed_programs: list[str] | None = None,
+    keep_inputs: bool = True,
 ) -> str:
-    """Write a weekly run's detail and summary, and keep the previous detail as history."""
+    """Write a weekly run's detail and summary, and keep the previous detail as history.
+
+    With ``keep_inputs`` the roster and the week's shifts are stored under the run's date.
+    """
     as_of = to_date(as_of)
+    if keep_inputs:
+        shifts, roster = _keep_inputs(shifts, roster, [previous_week(as_of)], WEEKLY, root, as_of)
     previous = _previous_run(spark, root, as_of)
     if previous is not None:
         kept = spark.read.parquet(weekly_detail_path(root, previous))
@@ -83,9 +107,16 @@ def publish_monthly_report(
     as_of: date | str,
     root: str,
     allowed_programs: list[str] | None = None,
+    keep_inputs: bool = True,
 ) -> str:
-    """Write a monthly run's detail, summary and program counts under its month."""
-    month = previous_month(to_date(as_of))[0]
+    """Write a monthly run's detail, summary and program counts under its month.
+
+    With ``keep_inputs`` the roster and the month's shifts are stored under the run's date.
+    """
+    as_of = to_date(as_of)
+    month = previous_month(as_of)[0]
+    if keep_inputs:
+        shifts, roster = _keep_inputs(shifts, roster, month_week_starts(month), MONTHLY, root, as_of)
     report = reports.monthly_compliance_report(
         shifts, roster, directory, to_date(as_of), allowed_programs
     ).persist()

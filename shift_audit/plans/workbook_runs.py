@@ -110,6 +110,13 @@ def _load(rows: DataFrame, dates: list[date], root: str, table: str) -> None:
             write_period(rows.drop("export_date").limit(0), root, table, "export_date", day)
 
 
+def keep_rejected(status: DataFrame, root: str) -> None:
+    """List the rejected files with the reason, replacing the lists of all dates that were loaded."""
+    rejected = status.filter("not accepted").select("file_name", "kind", "export_date", "reason")
+    dates = [r.export_date for r in status.select("export_date").distinct().collect() if r.export_date]
+    _load(rejected, dates, root, QUARANTINE)
+
+
 def publish_workbook_reports(spark: SparkSession, files: DataFrame, directory: DataFrame, root: str) -> DataFrame:
     """Load the workbooks, publish the reports of every export date and return their rows.
 
@@ -122,8 +129,7 @@ def publish_workbook_reports(spark: SparkSession, files: DataFrame, directory: D
     """
     cells = workbook_cells(files)
     status = saved(workbook_files(cells), "workbook-files")
-    rejected = status.filter("not accepted").select("file_name", "kind", "export_date", "reason")
-    write_partitioned(rejected.coalesce(1), posixpath.join(root, QUARANTINE), ["export_date"])
+    keep_rejected(status, root)
     kinds = status.filter("accepted").groupBy("export_date").agg(F.count_distinct("kind").alias("kinds"))
     runs = sorted(r.export_date for r in kinds.filter("kinds = 2").collect())
     shifts, roster = (workbook_rows(cells, status, kind) for kind in ("hours", "active"))
@@ -138,7 +144,7 @@ def publish_workbook_reports(spark: SparkSession, files: DataFrame, directory: D
         )
         publish.publish_weekly_report(spark, log, people, directory, day, root)
         if months.setdefault(day.replace(day=1), day) == day:
-            publish.publish_monthly_report(spark, log, people, directory, day, root)
+            publish.publish_monthly_report(spark, log, people, directory, day, root, keep_inputs=False)
     return published_reports(spark, root, runs, list(months.values()))
 
 
@@ -159,6 +165,12 @@ def published_reports(spark: SparkSession, root: str, weekly: list[date], monthl
 
 
 def roster_history(files: DataFrame) -> DataFrame:
+    """``roster_periods`` of export workbooks, one row (file_name, content) each."""
+    cells = workbook_cells(files)
+    return roster_periods(cells, saved(workbook_files(cells), "workbook-files"))
+
+
+def roster_periods(cells: DataFrame, status: DataFrame) -> DataFrame:
     """Periods in which a trainee stood on successive rosters with one program and status.
 
     ``valid_from`` is the first export date of the period, ``valid_to`` the next
@@ -166,8 +178,6 @@ def roster_history(files: DataFrame) -> DataFrame:
     one export starts a new period. Rows without a person_id are left out; of a
     person's lines on one date the last counts.
     """
-    cells = workbook_cells(files)
-    status = saved(workbook_files(cells), "workbook-files")
     # One row per export date: a short list, numbered in one task.
     dates = status.filter("accepted and kind = 'active'").select("export_date").distinct()
     in_order = Window.orderBy("export_date")
