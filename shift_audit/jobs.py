@@ -518,6 +518,14 @@ def link_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return link(shifts, roster).drop("_identity_rank")
 
 
+def match_people_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People in the log matched to roster trainees by name and program alone."""
+    from shift_audit.operators.name_match import match_people_by_name as match
+
+    shifts = read_shifts(spark, data_dir, ("email", "person", "program"))
+    return match(shifts, read_roster(spark, data_dir, ("row_id", "person_id", "last_name", "first_name", "program")))
+
+
 def attribute_keyless_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift entries without an email attributed through linked identities."""
     from shift_audit.operators.identity_graph import attribute_keyless_shifts as attribute
