@@ -543,6 +543,29 @@ def overlapping_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps(read_shifts(spark, data_dir, ("row_id", "email", "start_ts", "end_ts")))
 
 
+def on_duty_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of trainees on duty per program, over all time."""
+    from shift_audit.operators.duty_census import countable_shifts, duty_census
+
+    log = read_shifts(spark, data_dir, ("row_id", "email", "program", "start_ts", "end_ts", "updated_ts"))
+    return duty_census(countable_shifts(log, ["program"]))
+
+
+def copied_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete weeks whose shift times repeat an earlier week of the same trainee."""
+    from shift_audit.operators.copied_weeks import copied_weeks as find
+    from shift_audit.operators.duty_census import countable_shifts
+
+    return find(countable_shifts(read_shifts(spark, data_dir, ("row_id", "email", "start_ts", "end_ts", "updated_ts")), []))
+
+
+def program_compliance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each program's share of missed weeks changed most, and how likely chance explains it."""
+    from shift_audit.plans.compliance_breaks import program_compliance_breaks as breaks
+
+    return breaks(program_weekly_compliance_rates(spark, data_dir))
+
+
 def duty_hour_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duty-hour limits recomputed from shift times, beside the logged flags."""
     from shift_audit.plans.duty_hours import duty_hour_rule_evaluation as evaluate

@@ -38,7 +38,7 @@ def covered_dates(
     return dates
 
 
-def covered_day_mask(week_start: str, cap_days: int, reversed_shift: str = "none") -> Column:
+def covered_day_mask(week_start: str | Column, cap_days: int, reversed_shift: str = "none") -> Column:
     """The dates of ``covered_dates`` as bits of a long, bit 0 being the week's Sunday.
 
     Each shift starts in the week and sets at most ``cap_days`` bits, so a mask
