@@ -3,7 +3,9 @@
     python -m shift_audit weekly_compliance_report /data/audit --as-of 2024-11-18 --out /reports/weekly
     python -m shift_audit --list
 
-Without ``--out`` the first rows are printed. ``--param name=value`` passes
+    python -m shift_audit publish_reports_from_folder /data/audit --param workbooks_dir=/exports --param reports_dir=/reports
+
+Jobs that report on the time before a date need ``--as-of``. Without ``--out`` the first rows are printed. ``--param name=value`` passes
 any other keyword parameter of the job (repeatable; values of list
 parameters are split at commas).
 """
@@ -59,6 +61,12 @@ def main(argv: list[str] | None = None) -> int:
     params = {k: _value(job, k, v) for k, v in params.items()}
     if args.as_of:
         params["as_of"] = args.as_of
+    needed = inspect.signature(job).parameters
+    if "as_of" in needed and "as_of" not in params:
+        parser.error(f"{args.job} needs --as-of, the reporting date")
+    missing = [n for n, p in list(needed.items())[2:] if p.default is p.empty and n not in params]
+    if missing:
+        parser.error(f"{args.job} needs " + ", ".join(f"--param {n}=..." for n in missing))
     spark = build_session(master=args.master)
     result = job(spark, args.data_dir, **params)
     if args.out:

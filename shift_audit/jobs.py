@@ -617,6 +617,22 @@ def publish_reports_from_workbooks(
     return publish_workbook_reports(spark, files, read_directory(spark, data_dir), root)
 
 
+def publish_reports_from_folder(
+    spark: SparkSession, data_dir: str, workbooks_dir: str, reports_dir: str
+) -> DataFrame:
+    """Weekly and monthly reports published from a folder of .xlsx exports, one run per export date.
+
+    ``data_dir`` holds the program directory. The workbooks stay where they are, and
+    running the job again replaces the outputs of their dates in ``reports_dir``.
+    """
+    from shift_audit.plans.workbook_runs import publish_workbook_reports
+    from shift_audit.sources.workbooks import read_workbooks
+
+    return publish_workbook_reports(
+        spark, read_workbooks(spark, workbooks_dir), read_directory(spark, data_dir), reports_dir
+    )
+
+
 def roster_history_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainee's program and status over successive roster workbooks."""
     from shift_audit.plans.workbook_runs import newest_files, roster_history
