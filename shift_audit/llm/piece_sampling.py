@@ -32,8 +32,7 @@ _SPACE_MARK = "▁"
 class Pieces(NamedTuple):
     """A model's pieces: a trie over their bytes, their weights, and the bytes of every id."""
 
-    arcs: np.ndarray  # sorted node * 256 + byte
-    nodes: np.ndarray  # node that each arc leads to
+    follow: np.ndarray  # node after node * 256 + byte, or 0
     piece: np.ndarray  # id of the piece that ends at a node, or -1
     weight: np.ndarray  # per id
     byte_ids: np.ndarray
@@ -72,11 +71,11 @@ def load_pieces(model_file: str, rank_power: float = RANK_POWER) -> Pieces:
                     piece.append(-1)
                 node = arcs[arc]
             piece[node] = i
-    keys = np.array(sorted(arcs), np.int64)
+    follow = np.zeros(256 * len(piece), np.int32)
+    follow[np.fromiter(arcs.keys(), np.int64)] = np.fromiter(arcs.values(), np.int32)
     size = np.array([len(s) for s in spelled])
     return Pieces(
-        keys,
-        np.array([arcs[k] for k in keys.tolist()]),
+        follow,
         np.array(piece),
         weight,
         byte_ids,
@@ -114,10 +113,9 @@ def _lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Piece
     source, target, found = [], [], []
     at, node, reach = heads, np.zeros(len(heads), np.int64), heads.copy()
     while len(at):
-        arc = node * 256 + codes[reach]
-        row = np.minimum(np.searchsorted(pieces.arcs, arc), len(pieces.arcs) - 1)
-        known = pieces.arcs[row] == arc
-        at, node, reach = at[known], pieces.nodes[row[known]], reach[known] + 1
+        node = pieces.follow[node * 256 + codes[reach]]
+        known = node > 0
+        at, node, reach = at[known], node[known].astype(np.int64), reach[known] + 1
         whole = pieces.piece[node] >= 0
         source.append(at[whole])
         target.append(reach[whole])
@@ -207,7 +205,11 @@ def encode_sampled(texts: pa.Array, keys: np.ndarray, pieces: Pieces) -> tuple[n
     while len(unit):
         low, high = first[place], first[place + 1]
         draw = _uniform(key[unit], place + behind[unit]) * (before[high] - before[low])
-        edge = np.searchsorted(total, before[low] + draw.astype(np.int64), "right")
+        edge, draw = low.copy(), before[low] + draw.astype(np.int64)
+        later = np.flatnonzero(total[edge] <= draw)
+        while len(later):
+            edge[later] += 1
+            later = later[total[edge[later]] <= draw[later]]
         place = source[edge]
         chosen_place.append(place + behind[unit] + offsets[text[unit]])
         chosen_edge.append(edge)
