@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +26,18 @@ from shift_audit.llm.word_arrays import hash_ranges, split_words, spread, text_s
 SHARD_TOKENS = 1_000_000
 # Pairs seen less often than this in a shard are left alone.
 LEAST_PAIRS = 16
-PAIRS_PER_ROUND = 500
-ROUNDS = 12
-# Distinct words a task remembers the ids of.
-CACHED_WORDS = 400_000
+PAIRS_PER_ROUND = 4_000
+SLOT_BITS = 18
+# Distinct words a worker remembers the ids of, in about 40 bytes each.
+CACHED_WORDS = 1_000_000
+# New words that the tokenizer takes in one call.
+WORDS_AT_ONCE = 1_000
 
 SHARD_SCHEMA = (
     "part int, tokens_before long, n_tokens long, doc_ids array<long>, doc_symbols array<int>, "
     "first_rule int, rule_left binary, rule_right binary, rule_length binary, symbols binary"
 )
+COLUMNS = ("rule_left", "rule_right", "rule_length", "symbols")
 
 
 class WordEncoder:
@@ -51,8 +54,25 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.ids: list[np.ndarray] = []
+        # Hashes of known words in order, where the ids of each begin, and how many there are.
+        self.known = np.zeros(0, np.uint64)
+        self.start = self.size = np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, spelled: list[str]) -> None:
+        size, ids = [], []
+        for k in range(0, len(spelled), WORDS_AT_ONCE):
+            part = spelled[k : k + WORDS_AT_ONCE]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            size.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+            ids.append(np.array(found.ids, np.int32))
+        size = np.concatenate(size)
+        start = len(self.ids) + np.cumsum(size) - size
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.start = np.insert(self.start, place, start)
+        self.size = np.insert(self.size, place, size)
+        self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
@@ -60,32 +80,42 @@ class WordEncoder:
         distinct, one_of, which = np.unique(
             hash_ranges(words.data, words.start, words.end), return_index=True, return_inverse=True
         )
-        if len(self.slots) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS:
             self._forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.slots]
-        raw = words.data.tobytes()
-        spelled = [raw[words.start[k] : words.end[k]].decode() for k in one_of[new]]
-        for i, found in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            self.slots[keys[i]] = len(self.ids)
-            self.ids.append(np.array(found.ids, np.int32))
-        own = [self.ids[self.slots[key]] for key in keys]
-        size = np.fromiter(map(len, own), np.int64, len(own))
-        flat = np.concatenate([np.zeros(0, np.int32), *own])
-        taken = spread((np.cumsum(size) - size)[which], size[which])
-        total = np.r_[0, np.cumsum(size[which])]
-        return flat[taken], np.diff(total[words.first])
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if new.any():
+            raw = words.data.tobytes()
+            at = one_of[new]
+            spelled = [raw[i:j].decode() for i, j in zip(words.start[at].tolist(), words.end[at].tolist())]
+            self._learn(distinct[new], spelled)
+        own = np.searchsorted(self.known, distinct)[which]
+        size = self.size[own]
+        total = np.r_[0, np.cumsum(size)]
+        return self.ids[spread(self.start[own], size)], np.diff(total[words.first])
+
+
+@cache
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this worker, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer_file)
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """Place of each pair in a table of a few hundred thousand."""
+    with np.errstate(over="ignore"):
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
 
 
 def _frequent_pairs(keys: np.ndarray, most: int) -> np.ndarray:
-    """Frequent pairs that cannot overlap: no symbol ends one and begins another."""
+    """Frequent pairs with a slot each that cannot overlap: no symbol ends one and begins another."""
     pairs, counts = np.unique(keys, return_counts=True)
     often = np.flatnonzero(counts >= LEAST_PAIRS)
     order = often[np.argsort(-counts[often], kind="stable")][: 2 * most]
     begins: set[int] = set()
     ends: set[int] = set()
     chosen = []
-    for key in pairs[order].tolist():
+    _, free = np.unique(_slots(pairs[order]), return_index=True)
+    for key in pairs[order[np.sort(free)]].tolist():
         left, right = key >> 32, key & 0xFFFFFFFF
         if left in ends or right in begins or (left == right and (left in begins or right in ends)):
             continue
@@ -104,13 +134,15 @@ def compress(ids: np.ndarray, doc_sizes: np.ndarray, first_rule: int) -> dict[st
     last[np.cumsum(doc_sizes) - 1] = True
     left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     made = 0
-    for _ in range(ROUNDS):
+    while True:
         keys = (seq[:-1] << 32) | seq[1:]
         keys[last[:-1]] = -1
         chosen = _frequent_pairs(keys[keys >= 0], PAIRS_PER_ROUND)
         if not len(chosen):
             break
-        rule = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
+        table = np.zeros(1 << SLOT_BITS, np.int32)
+        table[_slots(chosen)] = np.arange(len(chosen))
+        rule = table[_slots(keys)]
         hit = chosen[rule] == keys
         # In a run of one symbol, every second pair is replaced.
         twin = hit & (seq[:-1] == seq[1:])
@@ -143,8 +175,8 @@ def compress(ids: np.ndarray, doc_sizes: np.ndarray, first_rule: int) -> dict[st
     }
 
 
-def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, first_rule: int) -> np.ndarray:
-    """Ids that a run of symbols stands for."""
+def _unfold(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, first_rule: int) -> np.ndarray:
+    """Ids of a few symbols, by putting its pair in place of each until none is left."""
     seq = symbols.astype(np.int64)
     while (pair := seq >= first_rule).any():
         place = np.arange(len(seq)) + np.cumsum(pair) - pair
@@ -157,10 +189,18 @@ def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, first_rule:
     return seq
 
 
+def expand(symbols: np.ndarray, left: np.ndarray, right: np.ndarray, length: np.ndarray, first_rule: int) -> np.ndarray:
+    """Ids that a run of symbols stands for; ``length`` says how many each rule gives."""
+    rules = np.arange(first_rule, first_rule + len(left))
+    ids = np.r_[np.arange(first_rule), _unfold(rules, left, right, first_rule)]
+    size = np.r_[np.ones(first_rule, np.int64), length]
+    return ids[spread((np.cumsum(size) - size)[symbols], size[symbols])]
+
+
 def _shard_batches(
     batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(tokenizer_file)
+    encoder = _encoder(tokenizer_file)
     first_rule = encoder.tokenizer.get_vocab_size()
     part, before = TaskContext.get().partitionId(), 0
     docs: list = []
@@ -220,18 +260,18 @@ def write_token_shards(
 
 def shard_documents(shard: dict) -> Iterator[tuple[int | None, np.ndarray]]:
     """(doc_id, ids) of each document in a shard, given as a row of the shard table."""
-    left, right, symbols = (np.frombuffer(shard[k], "<u4") for k in ("rule_left", "rule_right", "symbols"))
-    length = np.r_[np.ones(shard["first_rule"], np.int64), np.frombuffer(shard["rule_length"], "<u4")]
-    ids = expand(symbols, left, right, shard["first_rule"])
+    left, right, rule_length, symbols = (np.frombuffer(shard[k], "<u4") for k in COLUMNS)
+    length = np.r_[np.ones(shard["first_rule"], np.int64), rule_length]
+    ids = expand(symbols, left, right, rule_length, shard["first_rule"])
     ends = np.cumsum(length[symbols])[np.cumsum(shard["doc_symbols"]) - 1]
     yield from zip(shard["doc_ids"], np.split(ids, ends[:-1]))
 
 
 def shard_document(shard: dict, k: int) -> np.ndarray:
     """Ids of the shard's document number ``k`` alone."""
-    left, right, symbols = (np.frombuffer(shard[c], "<u4") for c in ("rule_left", "rule_right", "symbols"))
+    left, right, _, symbols = (np.frombuffer(shard[c], "<u4") for c in COLUMNS)
     start = sum(shard["doc_symbols"][:k])
-    return expand(symbols[start : start + shard["doc_symbols"][k]], left, right, shard["first_rule"])
+    return _unfold(symbols[start : start + shard["doc_symbols"][k]], left, right, shard["first_rule"])
 
 
 def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

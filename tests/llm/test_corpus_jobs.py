@@ -134,7 +134,7 @@ def test_pair_grammar_round_trip_with_runs():
     ids = np.array([7] * 101 + [1, 2, 3] * 60 + [7, 7, 1, 2] * 30)
     made = token_shards.compress(ids, np.array([50, 200, len(ids) - 250]), 10)
     assert len(made["symbols"]) < len(ids) / 3
-    assert (token_shards.expand(made["symbols"], made["left"], made["right"], 10) == ids).all()
+    assert (token_shards.expand(made["symbols"], made["left"], made["right"], made["length"], 10) == ids).all()
 
 
 def test_languages_of_held_out_texts(spark, no_docs):
@@ -343,3 +343,29 @@ def test_conversations_read_back(spark):
         assert r["loss_text"] == "".join(text for role, text in turns if role == "assistant")
         assert r["valid"] == (r["conv_id"] == 9)
     assert format_conversations(spark.createDataFrame([], "conv_id int, turn int, role string, text string")).count() == 0
+
+
+def edited(words, edits, rng):
+    """The words after that many random edits."""
+    words = list(words)
+    for _ in range(edits):
+        at = rng.randrange(len(words))
+        words[at : at + 1] = rng.choice([[], ["new"], [words[at], "new"]])
+    return words
+
+
+def test_benchmark_items_of_all_lengths_are_found_after_edits(spark):
+    rng = random.Random(8)
+    items = {(size, k): prose(1000 * size + k, size).split() for size in (10, 40, 90, 140, 240) for k in range(30)}
+    benchmark = [(n, " ".join(words)) for n, words in enumerate(items.values())]
+    texts = []
+    for n, words in enumerate(items.values()):
+        inside = edited(words, len(words) // 5, rng)
+        texts.append((n, " ".join([prose(-n - 1, 50), *inside, prose(-n - 1000, 50)])))
+    found = decontamination.benchmark_matches(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string")
+    ).collect()
+    pairs = {(r["doc_id"], r["item_id"]) for r in found}
+    for size in {size for size, _ in items}:
+        own = [n for n, (length, _) in enumerate(items) if length == size]
+        assert sum((n, n) in pairs for n in own) >= 0.9 * len(own), size
