@@ -32,6 +32,8 @@ ITEMS_PER_BLOCK = 5_000
 WALKS = 8
 SAMPLES_PER_WALK = 4
 PLACES_PER_SAMPLE = 3
+# Words from which on items get twice the samples, then three times as many, and so on.
+MORE_SAMPLES = 64
 _WINDOWS_AT_ONCE = 20_000
 
 
@@ -43,7 +45,7 @@ class _Items(NamedTuple):
     numbers: np.ndarray
     words: list[np.ndarray]
     vocabulary: np.ndarray
-    moves: np.ndarray
+    moves: list[np.ndarray]  # of each walk, up to its last sampled step
     places: np.ndarray
     keys: list[tuple[np.ndarray, np.ndarray]]
 
@@ -100,18 +102,21 @@ def _index_items(texts: list[str], similarity: float) -> list[_Items | _ShortIte
         coded = [np.searchsorted(vocabulary, w) for w in own]
         # Two symbols more: a word that no item has, and padding.
         moves = random.integers(0, 2, (WALKS, 3 * shortest, len(vocabulary) + 2), np.int8)
-        # A walk reaches the end of the window after about two steps a word.
-        places = random.integers(0, 2 * shortest, (WALKS, SAMPLES_PER_WALK, PLACES_PER_SAMPLE))
+        # A walk reaches the end of the window after about two steps a word. Long items may have more
+        # edits, which leave fewer samples alike.
+        samples = SAMPLES_PER_WALK * (1 + shortest // MORE_SAMPLES)
+        places = random.integers(0, 2 * shortest, (WALKS, samples, PLACES_PER_SAMPLE))
+        steps = [moves[walk, : places[walk].max() + 1] for walk in range(WALKS)]
         heads = np.array([np.append(w[:shortest], len(vocabulary) + 1) for w in coded])
         keys = []
         for walk in range(WALKS):
-            mapped = _walk(heads, moves[walk])
+            mapped = _walk(heads, steps[walk])
             for sample in places[walk]:
                 key = _sample_keys(mapped, sample)
                 order = np.argsort(key, kind="stable")
                 keys.append((key[order], order))
         edits = int((1 - similarity) * size[numbers].max() + 1e-9)
-        found.append(_Items(shortest, edits, np.array(numbers), coded, vocabulary, moves, places, keys))
+        found.append(_Items(shortest, edits, np.array(numbers), coded, vocabulary, steps, places, keys))
     return found
 
 
