@@ -65,6 +65,14 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     )
 
 
+def _free_name(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores before it as no column has."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` without the lines that occur earlier, and ``removed_lines``.
 
@@ -77,12 +85,13 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> Data
     ``docs`` are returned, a ``removed_lines`` of its own replaced.
     """
     texts = docs.select("doc_id", F.col("text").cast("string")).filter("doc_id is not null and text is not null")
-    cuts = repeated_lines(texts, least_chars).withColumnsRenamed({"doc_id": "_doc_id", "lines": "_lines"})
+    id_name, cut_name = (_free_name(name, docs.columns) for name in ("_doc_id", "_lines"))
+    cuts = repeated_lines(texts, least_chars).withColumnsRenamed({"doc_id": id_name, "lines": cut_name})
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cut_name))
     shorter = F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n")
-    return docs.join(cuts, F.col("doc_id") == F.col("_doc_id"), "left").select(
+    return docs.join(cuts, F.col("doc_id") == F.col(id_name), "left").select(
         *[c for c in docs.columns if c not in ("text", "removed_lines")],
-        F.when(F.col("_lines").isNull(), F.col("text")).otherwise(shorter).alias("text"),
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("removed_lines"),
+        F.when(F.col(cut_name).isNull(), F.col("text")).otherwise(shorter).alias("text"),
+        F.coalesce(F.size(cut_name), F.lit(0)).alias("removed_lines"),
     )

@@ -254,9 +254,10 @@ def shared_passages(
     parts = saved(paragraphs(docs, bands), "paragraphs")
     clusters = connected_components(similar_contents(docs, parts, similarity)).withColumnRenamed("node", "content")
     place = F.struct("doc_id", "paragraph")
-    counts = parts.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("source"))
+    # A row that stands twice in the table has its paragraphs in one place only.
+    counts = parts.groupBy("content").agg(F.min(place).alias("source"), F.max(place).alias("last"))
     named = counts.join(clusters, "content", "left").withColumn("component", F.coalesce("component", "content"))
-    alike = named.groupBy("component").agg(F.sum("n").alias("n"), F.min("source").alias("source")).filter("n > 1")
+    alike = named.groupBy("component").agg(F.min("source").alias("source"), F.max("last").alias("last")).filter("source != last")
     repeated = saved(named.select("content", "component").join(alike, "component").select("content", "source"), "repeated")
     in_doc = Window.partitionBy("doc_id").orderBy("paragraph")
     alike_in_doc = Window.partitionBy("doc_id", "kept").orderBy("paragraph")

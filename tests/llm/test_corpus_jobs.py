@@ -202,6 +202,8 @@ def test_repeated_lines(spark, docs, no_docs):
     assert got == {0: (texts[0], 0), 1: ("X\nY", 3), 2: ("", 4), 3: ("A", 0), 4: ("P", 3), 5: (None, 0), 6: ("Q", 3)}
     assert line_dedup.drop_repeated_lines(docs).count() == docs.count()
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+    clash = rows.selectExpr("*", "doc_id as _doc_id", "1 as _lines", "2 as __lines")
+    assert line_dedup.drop_repeated_lines(clash).filter("removed_lines > 0 and _lines = 1").count() == 4
     assert "Python" not in line_dedup.drop_repeated_lines(rows)._jdf.queryExecution().toString()
 
 
@@ -226,6 +228,8 @@ def test_shared_passages(spark, docs, no_docs):
     assert {r["doc_id"] for r in got if r["kept"]} == {0, 3, 6, 9}
     assert {r["doc_id"] for r in passage_dedup.shared_passages(docs).collect()} == {8, 9, 10}
     assert passage_dedup.shared_passages(no_docs).count() == 0
+    twice = spark.createDataFrame([(1, prose(77, 80)), (1, prose(77, 80)), (2, prose(78, 80))], "doc_id long, text string")
+    assert passage_dedup.shared_passages(twice).count() == 0
 
 
 def test_all_similar_paragraphs_of_a_band_are_linked(spark):
