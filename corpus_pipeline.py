@@ -8,6 +8,7 @@ written table, so a lost executor costs no more than part of one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shift_audit.llm import decontamination, line_dedup, piece_sampling, simhash, toxicity
 from shift_audit.llm.jobs import PIECE_MODEL, tokenizer_path
@@ -21,9 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that occur earlier; those with no line left go."""
-    shorter = line_dedup.drop_repeated_lines(docs)
-    return shorter.filter("removed_lines = 0 or text != ''").select(docs.columns)
+    """Documents without lines that occur earlier, their ``n_chars`` counted anew; those with no line left go."""
+    shorter = line_dedup.drop_repeated_lines(docs).filter("removed_lines = 0 or text != ''")
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        shorter = shorter.withColumn("n_chars", F.when(F.col("removed_lines") > 0, length).otherwise(F.col("n_chars")))
+    return shorter.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,7 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.
+
+    Rows with a null text or doc_id and repeated rows pass through as each stage
+    defines; an empty table gives an empty result with the last stage's columns.
+    """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, data_dir), name.replace(" ", "-").lower())
