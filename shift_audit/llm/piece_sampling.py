@@ -26,6 +26,8 @@ from shift_audit.llm.word_arrays import hash_ranges, spread, text_bytes, text_sl
 RANK_POWER = 1.0
 # A word of more bytes is cut into parts of about this size first.
 LONGEST_UNIT = 240
+# Text bytes handled at once. Their lattice stays small enough to reuse memory instead of asking for more.
+SLICE_BYTES = 1 << 19
 _SPACE_MARK = "▁"
 
 
@@ -248,7 +250,7 @@ def sample_pieces(docs: DataFrame, model_file: str, rank_power: float = RANK_POW
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model_file, rank_power)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             texts = batch.column("text")
             keys = np.asarray(batch.column("doc_id").fill_null(0), np.int64)
             ids, first = encode_sampled(texts, keys, pieces)
