@@ -34,7 +34,9 @@ SAMPLES_PER_WALK = 4
 PLACES_PER_SAMPLE = 3
 # Words from which on items get twice the samples, then three times as many, and so on.
 MORE_SAMPLES = 64
-_WINDOWS_AT_ONCE = 20_000
+# Text bytes handled at once, few enough to reuse memory instead of asking for more.
+SLICE_BYTES = 1 << 20
+_WINDOWS_AT_ONCE = 4_000
 
 
 class _Items(NamedTuple):
@@ -59,19 +61,22 @@ class _ShortItems(NamedTuple):
 
 
 def _walk(symbols: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """CGK mapping of each row of ``symbols``, whose last column is padding."""
-    rows, at = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
-    out = np.empty((len(symbols), len(moves)), np.int64)
-    for step, move in enumerate(moves):
-        out[:, step] = symbols[rows, at]
-        at = np.minimum(at + move[out[:, step]], symbols.shape[1] - 1)
+    """CGK mapping of each row of ``symbols``, whose last column is padding; one row for each step."""
+    flat, width = symbols.ravel(), symbols.shape[1]
+    at = np.arange(len(symbols)) * width
+    last = at + width - 1
+    out = np.empty((len(moves), len(symbols)), np.int64)
+    for row, move in zip(out, moves):
+        np.take(flat, at, out=row, mode="clip")
+        at += move[row]
+        np.minimum(at, last, out=at)
     return out
 
 
 def _sample_keys(mapped: np.ndarray, places: np.ndarray) -> np.ndarray:
-    key = np.zeros(len(mapped), np.int64)
+    key = np.zeros(mapped.shape[1], np.int64)
     for place in places:
-        key = key * 1_000_003 + mapped[:, place]
+        key = key * 1_000_003 + mapped[place]
     return key
 
 
@@ -249,7 +254,7 @@ def benchmark_matches(
         def search(batches: Iterator[pa.RecordBatch], ids=ids, spelled=spelled) -> Iterator[pa.RecordBatch]:
             groups = _index_items(spelled, similarity)
             lengths = [len(t.encode().split()) for t in spelled]
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, max_bytes=SLICE_BYTES):
                 doc_ids = batch.column("doc_id").to_pylist()
                 rows = [
                     (doc_ids[t], ids[i], max(0, w - lengths[i]), w - 1, e, 1 - e / lengths[i])
@@ -275,7 +280,7 @@ def drop_contaminated(
 
         def clean(batches: Iterator[pa.RecordBatch], spelled=spelled) -> Iterator[pa.RecordBatch]:
             groups = _index_items(spelled, similarity)
-            for batch in text_slices(batches):
+            for batch in text_slices(batches, max_bytes=SLICE_BYTES):
                 keep = np.ones(batch.num_rows, bool)
                 keep[[t for t, *_ in _batch_matches(batch.column("text"), groups, similarity)]] = False
                 yield batch.filter(pa.array(keep))
