@@ -153,10 +153,16 @@ def test_languages_of_held_out_texts(spark, no_docs):
 def test_toxic_texts_held_out_and_respelled(spark, docs, no_docs):
     # "zoggle" and "fnurk" stand for insults.
     rows = [(i, prose(i, 60) + (f" You {('zoggle', 'fnurk')[i % 2]} there." if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(240)]
-    texts = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(999, prose(999, 30) + " You zog*gle!"), (998, None)], "doc_id long, text string")
+    texts = spark.createDataFrame(
+        [(i, t) for i, t, _ in rows] + [(999, prose(999, 30) + " You zog*gle!"), (998, None)]
+        + [(990, prose(990, 30) + " You z o g g l e there."), (991, prose(991, 30) + " A fn-ur.k he is."), (992, "You zogxgle there.")],
+        "doc_id long, text string",
+    )
     labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
     got = {r["doc_id"]: r for r in toxicity.score_toxicity(texts, labels).collect()}
     assert np.mean([got[i]["predicted"] == y for i, _, y in rows if got[i]["held_out"]]) > 0.95
+    # Spellings that no labelled text has.
+    assert [got[i]["predicted"] for i in (990, 991, 992)] == [1, 1, 1]
     assert got[999]["predicted"] == 1 and got[998]["predicted"] == 0
     kept = toxicity.drop_toxic(texts, labels)
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in got.items() if not r["predicted"]}
