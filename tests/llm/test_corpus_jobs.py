@@ -267,6 +267,24 @@ def test_all_similar_paragraphs_of_a_band_are_linked(spark):
         assert groups(links) == groups(similar)
 
 
+def test_band_values_of_one_content_are_not_stored(spark, monkeypatch):
+    stored = {}
+
+    def saved(df, purpose):
+        stored[purpose] = save(df, purpose)
+        return stored[purpose]
+
+    save = passage_dedup.saved
+    monkeypatch.setattr(passage_dedup, "saved", saved)
+    # Two texts share their first sentences, the others share nothing.
+    shared = prose(5000, 40)
+    rows = [(i, f"{shared} {prose(5100 + i, 60)}" if i < 2 else prose(5100 + i, 60)) for i in range(12)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in passage_dedup.shared_passages(texts).collect()} == {0, 1}
+    assert stored["paragraphs"].count() > 12
+    assert stored["band-members"].count() == 0
+
+
 def test_passages_without_sentence_ends_are_found(spark):
     rows = []
     for k in range(40):
