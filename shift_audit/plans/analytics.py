@@ -148,13 +148,23 @@ def never_logged_trainees(roster: DataFrame, shifts: DataFrame) -> DataFrame:
 
 def unrostered_loggers(shifts: DataFrame, roster: DataFrame) -> DataFrame:
     """People who log shifts under an email no roster line carries."""
-    per_email = _keyed(shifts).groupBy("email").agg(
-        F.count(F.lit(1)).alias("shifts"),
-        F.min("start_ts").alias("first_start"),
-        F.max("start_ts").alias("last_start"),
-        F.array_sort(F.collect_set(strip("program"))).alias("programs"),
+    # Counted per program first, so that only distinct programs are gathered.
+    per_program = (
+        _keyed(shifts)
+        .groupBy("email", strip("program").alias("program"))
+        .agg(
+            F.count(F.lit(1)).alias("shifts"),
+            F.min("start_ts").alias("first_start"),
+            F.max("start_ts").alias("last_start"),
+        )
+    )
+    unrostered = per_program.join(roster_emails(roster, excluded_statuses=()), "email", "left_anti")
+    return unrostered.groupBy("email").agg(
+        F.sum("shifts").alias("shifts"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
+        F.array_sort(F.collect_list("program")).alias("programs"),
     )
-    return per_email.join(roster_emails(roster, excluded_statuses=()), "email", "left_anti")
 
 
 def roster_shift_program_mismatch(shifts: DataFrame, roster: DataFrame) -> DataFrame:

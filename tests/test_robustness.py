@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 
 from shift_audit.operators.overlaps import overlapping_shifts
 from shift_audit.plans import publish
+from shift_audit.plans.analytics import unrostered_loggers
 from shift_audit.plans.duty_hours import duty_hour_rule_evaluation, short_rest_between_shifts
 from shift_audit.plans.runs import weekly_report_history
 from shift_audit.sources.tables import read_directory, read_roster, read_shifts, read_table
@@ -64,3 +65,15 @@ def test_only_a_missing_store_means_no_previous_run(spark, scratch_dir, monkeypa
     monkeypatch.setattr(publish, "read_period_table", lambda *a: spark.sql("SELECT missing"))
     with pytest.raises(AnalysisException):
         publish._previous_run(spark, scratch_dir, day)
+
+
+def test_programs_are_gathered_for_unrostered_people_only(spark):
+    day = datetime(2024, 10, 7)
+    rows = [("a@x", f" P{i % 2}", day.replace(day=7 + i)) for i in range(6)] + [("a@x", None, None), ("b@x", "P0", day)]
+    shifts = spark.createDataFrame(rows, "email string, program string, start_ts timestamp_ntz")
+    roster = spark.createDataFrame([("B@x ", "Active")], "email string, status string")
+    found = unrostered_loggers(shifts, roster)
+    assert [tuple(r) for r in found.collect()] == [("a@x", 7, day, day.replace(day=12), ["P0", "P1"])]
+    # The lists are made above the join, from one row per person and program.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_" in plan and "collect_" not in plan[plan.index("Join LeftAnti") :]
