@@ -328,10 +328,11 @@ def test_sampled_pieces_are_lossless_and_reproducible(docs, no_docs):
 def test_long_runs_of_unknown_characters_change_no_other_text():
     # A made-up model of the pieces " ", a, b, ab and all bytes, as rare as those of a real one.
     spelled = [bytes([i]) for i in range(256)] + [b" ", b"a", b"b", b"ab"]
-    arcs = np.array([32, 97, 98, 2 * 256 + 98])
+    follow = np.zeros(5 * 256, np.int32)
+    follow[[32, 97, 98, 2 * 256 + 98]] = [1, 2, 3, 4]
     size = np.array([len(s) for s in spelled])
     pieces = piece_sampling.Pieces(
-        arcs, np.array([1, 2, 3, 4]), np.array([-1, 256, 257, 258, 259]), np.full(260, 3e-5), np.arange(256),
+        follow, np.array([-1, 256, 257, 258, 259]), np.full(260, 3e-5), np.arange(256),
         np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(size) - size, size,
     )
     pieces.weight[259] = 9e-10
