@@ -18,7 +18,8 @@ from shift_audit.operators.detectors import prepare_shifts, shifts_in_weeks
 from shift_audit.operators.person_week import merge_states, person_week_states
 from shift_audit.plans.reports import weekly_lists_from_states
 from shift_audit.policy import WEEKLY
-from shift_audit.session import FILES_PER_TRIGGER
+from shift_audit.session import FILES_PER_TRIGGER, saved
+from shift_audit.sources.tables import SHIFT_REPORT_COLUMNS
 from shift_audit.streaming.incremental import LISTS, MANIFEST
 from shift_audit.streaming.shift_stream import shift_stream
 
@@ -61,16 +62,14 @@ def run_person_week_lists(
     manifest_dir = posixpath.join(out_dir, MANIFEST)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        shifts = shifts_in_weeks(prepare_shifts(batch, WEEKLY), week_starts, WEEKLY)
-        states = person_week_states(shifts, WEEKLY).persist()
-        try:
-            weeks = sorted(r.week_start for r in states.select("week_start").distinct().collect())
-            if batch_id == 0:
-                weeks = week_starts
-            if weeks:
-                refresh(states, weeks, batch_id)
-        finally:
-            states.unpersist()
+        entries = batch.select(*SHIFT_REPORT_COLUMNS)
+        # Spark plans a batch's own rows without adaptive execution, so they are saved before any shuffle.
+        shifts = saved(shifts_in_weeks(prepare_shifts(entries, WEEKLY), week_starts, WEEKLY), "arrived-shifts")
+        weeks = week_starts
+        if batch_id > 0:
+            weeks = sorted(r.week_start for r in shifts.select("week_start").distinct().collect())
+        if weeks:
+            refresh(person_week_states(shifts, WEEKLY), weeks, batch_id)
 
     def refresh(states: DataFrame, weeks: list[date], batch_id: int) -> None:
         stored_schema = StructType([*states.schema.fields]).add("store_week", "date").add("version", "integer")

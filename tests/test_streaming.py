@@ -1,16 +1,17 @@
 """Streams consume arriving files once, across restarts, and end where batch jobs end."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from edge_fixture import edge_tables
 from pyspark.sql import functions as F
 
 from shift_audit.operators.coverage import days_worked_per_week
+from shift_audit.operators.person_week import person_week_states
 from shift_audit.plans.reports import weekly_report_backfill
 from shift_audit.sources import snapshot
-from shift_audit.streaming import incremental, person_weeks, shift_stream
+from shift_audit.streaming import incremental, missing_hours, person_weeks, shift_stream
 
 
 def _arrivals(spark, landing, parts):
@@ -92,3 +93,27 @@ def test_snapshot_consumes_each_file_once(spark, scratch_dir):
         (date(2024, 10, 21), "active_10_21_2024_a.xlsx", 2),
     ]
     assert os.path.isdir(landing)  # sources stay in place
+
+
+def _planned_adaptively(df):
+    return df._jdf.queryExecution().executedPlan().toString().startswith("AdaptiveSparkPlan")
+
+
+def test_arrived_entries_are_aggregated_adaptively(spark, scratch_dir, monkeypatch):
+    """The partitions of a small batch follow from its size, not from the session's partition count."""
+    shifts, roster, directory = edge_tables(spark)
+    shifts = shifts.withColumn("logged_ts", F.col("start_ts"))
+    landing, ckpt, out = (os.path.join(scratch_dir, p) for p in ("landing", "ckpt", "out"))
+    _arrivals(spark, landing, [shifts])
+    adaptive = []
+
+    def states(*args):
+        made = person_week_states(*args)
+        adaptive.append(_planned_adaptively(made))
+        return made
+
+    monkeypatch.setattr(person_weeks, "person_week_states", states)
+    person_weeks.run_person_week_lists(
+        spark, landing, shifts.schema, roster, directory, [date(2024, 1, 7)], ckpt, out
+    )
+    assert adaptive == [True]
