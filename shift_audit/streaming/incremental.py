@@ -29,15 +29,9 @@ LISTS = "weekly_lists"
 MANIFEST = "refreshed_weeks"
 
 
-def touched_weeks(batch: DataFrame) -> list[date]:
-    """Distinct Sundays of the new entries' start weeks (a few dates per batch)."""
-    rows = (
-        batch.filter(F.col("start_ts").isNotNull())
-        .select(week_start_of("start_ts").alias("w"))
-        .distinct()
-        .collect()
-    )
-    return sorted(r.w for r in rows)
+def touched_weeks(stored: DataFrame) -> list[date]:
+    """Distinct Sundays of the weeks that stored entries start in (a few dates per batch)."""
+    return sorted(r.store_week for r in stored.select("store_week").distinct().collect())
 
 
 def run_incremental_weekly_reports(
@@ -64,34 +58,24 @@ def run_incremental_weekly_reports(
     manifest_dir = posixpath.join(out_dir, MANIFEST)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            refresh_weeks(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def refresh_weeks(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("store_week", week_start_of("start_ts")).filter(
-            F.col("store_week").isin(week_starts)
-        )
-        weeks = week_starts if batch_id == 0 else touched_weeks(batch)
-        if not weeks:
-            return
-        # Rebalancing on the week gives each week a few files per batch, and
-        # adaptive execution still splits a week that holds most of a batch.
+        # A task reads entries logged in a row, which start in few weeks, so it writes few files.
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .hint("rebalance", "store_week")
+            batch.withColumn("store_week", week_start_of("start_ts"))
+            .filter(F.col("store_week").isin(week_starts))
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("store_week", "batch_id")
             .parquet(store_dir)
         )
-        store = (
-            spark.read.schema(StructType([*schema.fields]).add("store_week", "date").add("batch_id", "integer"))
-            .parquet(store_dir)
-            .filter(F.col("store_week").isin(weeks) & (F.col("batch_id") <= batch_id))
-            .drop("store_week", "batch_id")
+        store = spark.read.schema(
+            StructType([*schema.fields]).add("store_week", "date").add("batch_id", "integer")
+        ).parquet(store_dir)
+        weeks = week_starts if batch_id == 0 else touched_weeks(store.filter(F.col("batch_id") == batch_id))
+        if not weeks:
+            return
+        store = store.filter(F.col("store_week").isin(weeks) & (F.col("batch_id") <= batch_id)).drop(
+            "store_week", "batch_id"
         )
         lists = (
             weekly_report_backfill(store, roster, directory, weeks)
