@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from shift_audit.session import FILES_PER_TRIGGER
 from shift_audit.functions.calendar import week_start_of
 from shift_audit.functions.text import email_key, is_flagged, strip
-from shift_audit.operators.coverage import covered_dates
+from shift_audit.operators.coverage import covered_day_mask
 
 
 def shift_stream(
@@ -82,19 +82,19 @@ def run_violation_alerts(
 def weekly_coverage_updates(entries: DataFrame) -> DataFrame:
     """Running covered-day counts per (email, week) as a stateful aggregation.
 
-    State holds, per person and week, the set of covered dates and the
-    number of entries, so a late entry updates its own week whenever it
-    arrives. No watermark is set: no arrival is too late to count.
+    State holds, per person and week, the covered dates of the week as bits, the
+    last covered date and the number of entries, so a late entry updates its own
+    week whenever it arrives. Shifts that run past the week's Saturday all cover the
+    Sunday after it, so the dates from there to the last one have no gap. No
+    watermark is set: no arrival is too late to count.
     """
     keyed = entries.filter(F.col("start_ts").isNotNull()).select(
-        email_key("email").alias("email"),
-        week_start_of("start_ts").alias("week_start"),
-        F.posexplode_outer(covered_dates("start_ts", "end_ts", "none")).alias("_pos", "day"),
+        email_key("email").alias("email"), week_start_of("start_ts").alias("week_start"), "start_ts", "end_ts"
     ).filter(F.col("email").isNotNull())
-    first_row = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    in_week = F.bit_count(F.bit_or(covered_day_mask("week_start", 7)).bitwiseAND(F.lit(0b1111111)))
+    past_saturday = F.greatest(F.max(F.datediff(F.to_date("end_ts"), "week_start")) - 6, F.lit(0))
     return keyed.groupBy("email", "week_start").agg(
-        F.size(F.collect_set("day")).cast("bigint").alias("days_worked"),
-        F.count_if(first_row).alias("shifts"),
+        (in_week + past_saturday).cast("bigint").alias("days_worked"), F.count(F.lit(1)).alias("shifts")
     )
 
 

@@ -54,6 +54,26 @@ def test_coverage_stream_matches_batch(spark, scratch_dir):
     assert got == expected
 
 
+def test_coverage_of_long_shifts_is_counted_without_listing_their_dates(spark):
+    rows = [
+        ("a", "2024-01-09 20:00", "2024-01-30 08:00"),
+        ("a", "2024-01-07 08:00", "2024-01-07 18:00"),
+        ("a", "2024-01-13 08:00", "2024-01-20 00:00"),
+        ("b", "2024-01-13 08:00", "2035-01-13 18:00"),
+        ("b", "2024-01-08 08:00", "2024-01-09 18:00"),
+        ("c", "2024-01-10 08:00", "2024-01-09 18:00"),
+        ("d", "2024-01-10 08:00", None),
+        ("d", "2024-01-13 08:00", "2024-01-14 08:00"),
+    ]
+    shifts = spark.createDataFrame(rows, "email string, start_ts string, end_ts string").select(
+        "email", F.to_timestamp_ntz("start_ts").alias("start_ts"), F.to_timestamp_ntz("end_ts").alias("end_ts"),
+        F.monotonically_increasing_id().alias("row_id"),
+    )
+    updates = shift_stream.weekly_coverage_updates(shifts)
+    assert sorted(map(tuple, updates.collect())) == sorted(map(tuple, days_worked_per_week(shifts).collect()))
+    assert "Generate" not in updates._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize(
     "run", [incremental.run_incremental_weekly_reports, person_weeks.run_person_week_lists]
 )
