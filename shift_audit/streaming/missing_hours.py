@@ -9,6 +9,7 @@ anything. An entry that completes the week later closes the alert.
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,67 +26,64 @@ from shift_audit.streaming.shift_stream import shift_stream
 MIN_DAYS = 5
 # Days from a week's Sunday to the midnight at which its hours are due.
 DUE_AFTER = 8
-# When the covered dates of a week were first logged: the earliest MIN_DAYS of them.
-DATES = StoredTable(
-    "known_dates",
-    "email string, week_start date, dates array<struct<logged_ts:timestamp_ntz,day:date>>",
-    ("email", "week_start"),
-    "week_start",
-)
-ALERTS = StoredTable(
-    "alerts",
-    "email string, week_start date, days_at_due long, closed_ts timestamp_ntz",
+# Per person and week: when the covered dates were first logged (the earliest MIN_DAYS of them),
+# whether an alert was due, and its count and closing time, which follow from the dates.
+TRAINEE_WEEKS = StoredTable(
+    "trainee_weeks",
+    "email string, week_start date, dates array<struct<logged_ts:timestamp_ntz,day:date>>, "
+    "raised boolean, days_at_due long, closed_ts timestamp_ntz",
     ("email", "week_start"),
     "week_start",
 )
+# Weeks whose alerts were raised, with the time at which they were due.
+RAISED = StoredTable("raised_weeks", "week_start date, due_ts timestamp_ntz", ("week_start",), "week_start")
 
 
-def _earliest_dates(rows: DataFrame) -> DataFrame:
+def _trainee_weeks(rows: DataFrame) -> DataFrame:
     """One row per person and week from rows of single dates; a null date is none."""
     known = F.when(F.col("day").isNotNull(), F.struct("logged_ts", "day"))
+    due = F.to_timestamp_ntz(F.date_add("week_start", DUE_AFTER))
     return (
         rows.groupBy("email", "week_start", "day")
-        .agg(F.min("logged_ts").alias("logged_ts"))
+        .agg(F.min("logged_ts").alias("logged_ts"), F.bool_or("raised").alias("raised"))
         .groupBy("email", "week_start")
-        .agg(F.slice(F.array_sort(F.collect_list(known)), 1, MIN_DAYS).alias("dates"))
+        .agg(
+            F.slice(F.array_sort(F.collect_list(known)), 1, MIN_DAYS).alias("dates"),
+            F.bool_or("raised").alias("raised"),
+        )
+        .withColumn("days_at_due", F.size(F.filter("dates", lambda d: d["logged_ts"] < due)).cast("long"))
+        .withColumn("closed_ts", F.get("dates", F.lit(MIN_DAYS - 1))["logged_ts"])
     )
 
 
-def _merge_dates(rows: DataFrame) -> DataFrame:
-    return _earliest_dates(rows.select("email", "week_start", F.inline_outer("dates")))
-
-
-def _merge_alerts(rows: DataFrame) -> DataFrame:
-    """An alert's count and closing time follow from the dates known; more dates only raise and hasten them."""
-    return rows.groupBy("email", "week_start").agg(
-        F.max("days_at_due").alias("days_at_due"), F.min("closed_ts").alias("closed_ts")
-    )
+def _merge_weeks(rows: DataFrame) -> DataFrame:
+    return _trainee_weeks(rows.select("email", "week_start", "raised", F.inline_outer("dates")))
 
 
 def _due(week: date) -> datetime:
     return datetime(week.year, week.month, week.day) + timedelta(days=DUE_AFTER)
 
 
-def _with_dates(people: DataFrame, dates: DataFrame) -> DataFrame:
-    """Rows of people and weeks with the dates known when the week was due, and when it was complete."""
-    due = F.to_timestamp_ntz(F.date_add("week_start", DUE_AFTER))
-    in_time = F.size(F.filter(F.coalesce("dates", F.array()), lambda d: d["logged_ts"] < due))
-    return people.join(dates, ["email", "week_start"], "left").select(
-        "email",
-        "week_start",
-        in_time.cast("long").alias("days_at_due"),
-        F.get("dates", F.lit(MIN_DAYS - 1))["logged_ts"].alias("closed_ts"),
-    )
-
+def raise_alerts(
+    spark: SparkSession, roster: DataFrame, weeks: list[date], out_dir: str, entries: DataFrame | None = None
+) -> None:
+    """Raise the alerts of weeks that fell due; those raised before stay raised.
 
-def raise_alerts(spark: SparkSession, roster: DataFrame, weeks: list[date], out_dir: str) -> None:
-    """Raise the alerts of weeks that fell due; those raised before stay as they are."""
-    raised = {r[0] for r in read_store(spark, out_dir, ALERTS, weeks).select("week_start").distinct().collect()}
+    The dates that ``entries`` (email, week_start, logged_ts, day) cover are stored in the
+    same step, which corrects or closes the alerts of their weeks.
+    """
+    raised = {r.week_start for r in read_store(spark, out_dir, RAISED).collect()}
     new = [w for w in weeks if w not in raised]
+    changes = [] if entries is None else [entries.withColumn("raised", F.lit(False))]
+    beside = None
     if new:
-        people = roster_emails(roster).withColumn("week_start", F.explode(F.array(*[F.lit(w) for w in new])))
-        alerts = _with_dates(people, read_store(spark, out_dir, DATES, new)).filter(F.col("days_at_due") < MIN_DAYS)
-        merge(saved(alerts, "new-alerts"), out_dir, ALERTS, _merge_alerts)
+        due = F.explode(F.array(*[F.lit(w) for w in new])).alias("week_start")
+        no_dates = [F.lit(None).cast(kind).alias(name) for name, kind in (("logged_ts", "timestamp_ntz"), ("day", "date"))]
+        changes.append(roster_emails(roster).select("email", due, *no_dates, F.lit(True).alias("raised")))
+        beside = RAISED, spark.createDataFrame([(w, _due(w)) for w in new], RAISED.schema)
+    if changes:
+        rows = _trainee_weeks(reduce(DataFrame.unionByName, changes))
+        merge(saved(rows, "changed-weeks"), out_dir, TRAINEE_WEEKS, _merge_weeks, beside)
 
 
 def run_missing_hours_alerts(
@@ -113,13 +111,9 @@ def run_missing_hours_alerts(
             "logged_ts",
             F.explode_outer(covered_dates(cap_days=MIN_DAYS)).alias("day"),
         ).filter(F.col("email").isNotNull() & F.col("week_start").isin(list(week_starts)))
-        changed = saved(_earliest_dates(entries), "known-dates")
-        merge(changed, out_dir, DATES, _merge_dates)
-        raised = read_store(spark, out_dir, ALERTS).select("email", "week_start")
-        touched = raised.join(changed.select("email", "week_start"), ["email", "week_start"])
-        renewed = saved(_with_dates(touched, read_store(spark, out_dir, DATES)), "renewed-alerts")
-        merge(renewed, out_dir, ALERTS, _merge_alerts)
-        raise_alerts(spark, roster, [w for w in week_starts if clock and _due(w) <= clock], out_dir)
+        # Spark plans a batch's own rows without adaptive execution, so they are saved before any shuffle.
+        due = [w for w in week_starts if clock and _due(w) <= clock]
+        raise_alerts(spark, roster, due, out_dir, saved(entries, "arrived-dates"))
 
     query = (
         shift_stream(spark, landing_dir, schema, max_files_per_trigger)
@@ -133,4 +127,5 @@ def run_missing_hours_alerts(
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """All alerts raised so far; an open one has no closed_ts."""
-    return read_store(spark, out_dir, ALERTS).filter(F.col("days_at_due") < MIN_DAYS)
+    alerts = read_store(spark, out_dir, TRAINEE_WEEKS).filter(F.col("raised") & (F.col("days_at_due") < MIN_DAYS))
+    return alerts.select("email", "week_start", "days_at_due", "closed_ts")

@@ -137,3 +137,32 @@ def test_arrived_entries_are_aggregated_adaptively(spark, scratch_dir, monkeypat
         spark, landing, shifts.schema, roster, directory, [date(2024, 1, 7)], ckpt, out
     )
     assert adaptive == [True]
+
+
+def test_missing_hours_alerts_change_in_one_commit_per_arrival(spark, scratch_dir):
+    """Made-up trainees: a completes the week late, b was in time, c never logs anything."""
+    week = date(2024, 1, 7)
+    schema = "email string, start_ts timestamp_ntz, end_ts timestamp_ntz, logged_ts timestamp_ntz"
+
+    def entry(email, day, logged):
+        return email, datetime(2024, 1, day, 8), datetime(2024, 1, day, 16), logged
+
+    parts = [
+        [entry("b@x", day, datetime(2024, 1, 13)) for day in range(7, 12)]
+        + [entry("a@x", day, datetime(2024, 1, 13)) for day in range(7, 10)],
+        [entry("z@x", 20, datetime(2024, 1, 20))],
+        [entry("a@x", day, datetime(2024, 1, day + 11)) for day in (10, 11, 11)],
+    ]
+    roster = spark.createDataFrame([(i, f"{n}@x", "Resident") for i, n in enumerate("abc")], "row_id long, email string, status string")
+    landing, ckpt, out = (os.path.join(scratch_dir, p) for p in ("landing", "ckpt", "out"))
+    found = []
+    for part in parts:
+        _arrivals(spark, landing, [spark.createDataFrame(part, schema)])
+        for _ in range(2):  # the second run finds nothing new
+            missing_hours.run_missing_hours_alerts(
+                spark, landing, spark.createDataFrame([], schema).schema, roster, [week], ckpt, out
+            )
+        found.append(sorted((r.email, r.days_at_due, r.closed_ts) for r in missing_hours.read_alerts(spark, out).collect()))
+    open_alerts = [("a@x", 3, None), ("c@x", 0, None)]
+    assert found == [[], open_alerts, [("a@x", 3, datetime(2024, 1, 22)), ("c@x", 0, None)]]
+    assert spark.read.parquet(os.path.join(out, "manifest")).agg(F.max("commit")).first()[0] == len(parts)
