@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,28 @@ def test_token_shards_give_back_the_tokenizers_ids(spark, docs, no_docs):
     assert token_shards.read_token_index(spark, path).count() == 0
 
 
+def test_plain_new_words_skip_the_steps_before_the_model():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(file := tokenizer_file("word_bpe_49k.json"))
+    encoder = token_shards.WordEncoder(file)
+    sent = []
+
+    def encode(words, **options):
+        sent.extend(words if isinstance(words, list) else [])
+        return whole.encode(words, **options)
+
+    encoder.tokenizer = SimpleNamespace(model=whole.model, encode=encode)
+    # Made-up words, some of which the tokenizer joins, splits or spells in its own way.
+    plain = "gudibado Gudibado, ÉLKörm&&& ßelk. ĳsŉ ZOG<|"
+    other = "it's I'LL 3rd e\u0301lk élk\u0301, İlk ﬁsh €, a=\u0338b <|endoftext|> x<|startoftext|>y чай a-b 日本"
+    texts = [plain, other, f"{other} {plain}"]
+    ids, size = encoder.encode(pa.array(texts))
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert size.tolist() == [len(e) for e in expected] and ids.tolist() == sum(expected, [])
+    assert set(sent) == set(other.split())
+
+
 def test_pair_grammar_round_trip_with_runs():
     ids = np.array([7] * 101 + [1, 2, 3] * 60 + [7, 7, 1, 2] * 30)
     made = token_shards.compress(ids, np.array([50, 200, len(ids) - 250]), 10)
